@@ -1,0 +1,37 @@
+"""Exact median over a whole table without gathering it in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def global_exact_median(df: DataFrame, value: str, out: str = "median") -> DataFrame:
+    """One row holding the exact median of ``value`` (mean of the two middle values).
+
+    Repeated values are first reduced to (value, count). The distinct values
+    are then range-partitioned, so each task holds one slice of the sorted
+    order. Per-slice totals (one row per slice) give each slice its rank
+    offset, and a running count inside each slice finds the two middle ranks.
+    The sorted slices are checkpointed so that the offsets and the ranks are
+    computed from the same partitioning. Null values are ignored.
+    """
+    vals = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n"))
+    sliced = (vals.repartitionByRange(value)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    run = (Window.partitionBy("_slice").orderBy(value)
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = sliced.withColumn("_local", F.sum("_n").over(run))
+    totals = sliced.groupBy("_slice").agg(F.sum("_n").alias("_sn"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_off"))
+    total = totals.agg(F.sum("_sn").alias("_tot"))
+    ranked = ranked.join(F.broadcast(offsets), "_slice").withColumn(
+        "_cum", F.col("_local") + F.col("_off"))
+    tot = total.select("_tot").scalar()
+    lo = F.floor((tot + 1) / 2)
+    hi = F.floor(tot / 2) + 1
+    return ranked.agg(
+        ((F.min(F.when(F.col("_cum") >= lo, F.col(value)))
+          + F.min(F.when(F.col("_cum") >= hi, F.col(value)))) / 2).cast("double").alias(out))
