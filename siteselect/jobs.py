@@ -21,7 +21,9 @@ from siteselect.plans import indicators as I
 from siteselect.plans import learning as L
 from siteselect.plans import rent as R
 from siteselect.plans import scoring as S
-from siteselect.session import configure
+from siteselect.operators.names import zone_named_in_text
+from siteselect.session import configure, run_dir
+from siteselect.sources.workbooks import export_workbooks
 from siteselect.sources.tables import Tables
 
 
@@ -157,6 +159,21 @@ def clean_page_listings(spark, root):
                                  Lexicon.from_table(t.place_lexicon))
 
 
+def export_rent_workbooks(spark, root):
+    """Cleaned rent listings written as workbooks per district of their zone.
+
+    Returns one row per workbook written: (group, part, path, rows).
+    """
+    t = _t(spark, root)
+    clean = R.clean_rent_listings(t.rent_raw, Lexicon.from_table(t.place_lexicon))
+    z = zone_named_in_text(clean, "location", t.zones)
+    districts = t.zones.select("zone_id", "district")
+    rows = (clean.join(z, "location", "left").join(districts, "zone_id", "left")
+            .withColumn("district", F.coalesce("district", F.lit("unassigned")))
+            .select("district", *R.RENT_COLUMNS))
+    return export_workbooks(rows, "district", f"{run_dir(spark, 'export_rent_workbooks')}/xlsx")
+
+
 # ---- census --------------------------------------------------------------
 
 def census_clean(spark, root):
@@ -352,4 +369,5 @@ def duplicate_poi_across_sources(spark, root):
 
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
            and n not in ("Lexicon", "Gazetteer", "ZoneIndex", "Tables", "configure", "DataFrame",
-                         "SparkSession", "F")]
+                         "SparkSession", "F", "zone_named_in_text", "run_dir",
+                         "export_workbooks")]
