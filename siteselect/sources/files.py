@@ -40,7 +40,7 @@ def write_csv_bom(df: DataFrame, path: str, single_file: bool = True) -> int:
         out = out.coalesce(1)
     obs = Observation("rows")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode("overwrite").option("header", True).option("quoteAll", False)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').csv(path))
     return int(obs.get["rows"])
