@@ -249,12 +249,15 @@ def _features(t: Tables) -> tuple[DataFrame, DataFrame]:
     density = C.population_density(t.zones, _zone_pop(t))
     light = I.zonal_nightlight(t.zones, I.pixels_in_zones(t.light_pixels, index))
     access = I.road_accessibility(t.zones, I.located_segments(t.road_segments, index))
-    usable = _usable(t).cache()
+    usable = _usable(t).persist()
     zone_rent = R.rent_per_sqm(usable)
     city = R.city_median_rent_per_sqm(usable)
     feats = I.build_zone_features(t.zones, density, light, access, zone_rent, city,
                                   _map_pois(t, index))
-    return feats, city
+    # One row per zone and category, reused by every scoring step: written
+    # once to the shared checkpoint folder instead of recomputed from the
+    # large inputs for each use.
+    return feats.checkpoint(eager=True), city.checkpoint(eager=True)
 
 
 def build_zone_features(spark, root):
@@ -263,8 +266,7 @@ def build_zone_features(spark, root):
 
 def _normalised(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     feats, city = _features(t)
-    feats = feats.cache()
-    return feats, S.normalize_indicators(feats).cache(), city
+    return feats, S.normalize_indicators(feats).checkpoint(eager=True), city
 
 
 def normalize_indicators(spark, root):
