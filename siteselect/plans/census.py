@@ -99,3 +99,53 @@ def population_grid(pixel_pop: DataFrame, lon0: float = 29.80, lat0: float = 31.
     cell_km2 = F.lit(step * step * KM_PER_DEGREE ** 2) * F.cos(F.radians(centre_lat))
     return g.select("cell_x", "cell_y", "pixels", "population",
                     (F.col("population") / cell_km2).alias("density"))
+
+
+# Whitespace of Python's str.isspace, for the reference SQL below (RE2 syntax).
+_SQL_WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Reference SQL (DuckDB, tables as views) for census_clean.
+CENSUS_CLEAN_SQL = f"""
+SELECT regexp_replace(kism, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS district,
+       regexp_replace(neighborhood, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS neighborhood,
+       CASE WHEN regexp_full_match(replace(regexp_replace(estimated_population,
+                 '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), ',', ''), '[0-9]+')
+            THEN TRY_CAST(replace(regexp_replace(estimated_population,
+                 '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), ',', '') AS BIGINT) END AS population,
+       CASE lower(regexp_replace(relative_urban_activity, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'))
+            WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'high' THEN 'High'
+            WHEN 'very high' THEN 'Very High' END AS activity,
+       CASE lower(regexp_replace(relative_urban_activity, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'))
+            WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3
+            WHEN 'very high' THEN 4 END AS activity_level
+FROM census_raw
+"""
+
+# Reference SQL for census_rollup.
+CENSUS_ROLLUP_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM ({CENSUS_CLEAN_SQL})),
+     n AS (SELECT neighborhood, count(DISTINCT district) AS n FROM c GROUP BY neighborhood),
+     s AS (SELECT c.district, c.neighborhood,
+                  CAST(coalesce(c.population, 0) AS DOUBLE) / n.n AS share
+           FROM c JOIN n ON c.neighborhood = n.neighborhood)
+SELECT CASE WHEN grouping(district) = 1 THEN 'city' ELSE 'district' END AS level,
+       district, sum(share) AS population, count(DISTINCT neighborhood) AS neighborhoods
+FROM s GROUP BY ROLLUP (district)
+"""
+
+# Reference SQL for match_zone_names: every name against every zone key.
+MATCH_ZONE_NAMES_SQL = f"""
+WITH names AS (SELECT DISTINCT neighborhood AS name FROM census_raw),
+     z AS (SELECT zone_id, regexp_replace(lower(zone_name), '{_SQL_WS}|-', '', 'g') AS k FROM zones),
+     d AS (SELECT name, zone_id,
+                  levenshtein(regexp_replace(lower(name), '{_SQL_WS}|-', '', 'g'), k) AS dist
+           FROM names, z),
+     b AS (SELECT name, min(dist) AS best FROM d GROUP BY name),
+     w AS (SELECT d.name, b.best, count(*) AS n, min(d.zone_id) AS zone_id
+           FROM d JOIN b ON d.name = b.name AND d.dist = b.best GROUP BY d.name, b.best)
+SELECT name, CASE WHEN best <= 2 AND n = 1 THEN zone_id END AS zone_id,
+       CASE WHEN best <= 2 AND n = 1 THEN CASE WHEN best = 0 THEN 'exact' ELSE 'fuzzy' END
+            ELSE 'none' END AS method,
+       CAST(best AS INTEGER) AS distance
+FROM w
+"""

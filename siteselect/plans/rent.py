@@ -154,3 +154,23 @@ def clean_page_listings(adverts: DataFrame, lexicon: Lexicon) -> DataFrame:
             .where(F.col("rent_egp").isNotNull())
             .select("page_id", "position", "ad_id", "rent_egp",
                     lexicon.translate("location_text").alias("location_en"), "area_text"))
+
+
+# Reference SQL (DuckDB, tables as views) for rent_null_profile.
+RENT_NULL_PROFILE_SQL = r"""
+WITH t AS (SELECT *, regexp_replace(rent_egp, '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS tr
+           FROM rent_raw),
+     d AS (SELECT *, CASE WHEN NOT (contains(tr, 'اتصل') OR contains(tr, 'لمعرفة') OR contains(tr, 'السعر'))
+                          THEN regexp_replace(tr, '[^\p{Nd}]', '', 'g') END AS digits FROM t),
+     k AS (SELECT * FROM d WHERE regexp_full_match(digits, '[0-9]+') AND TRY_CAST(digits AS BIGINT) IS NOT NULL)
+SELECT 'ad_id' AS column_name, count(*) - count(ad_id) AS null_count FROM k
+UNION ALL SELECT 'source_file', count(*) - count(source_file) FROM k
+UNION ALL SELECT 'row_no', count(*) - count(row_no) FROM k
+UNION ALL SELECT 'title', count(*) - count(title) FROM k
+UNION ALL SELECT 'rent_egp', 0
+UNION ALL SELECT 'location', count(*) - count(location) FROM k
+UNION ALL SELECT 'area', count(*) - count(area) FROM k
+UNION ALL SELECT 'property_type', count(*) - count(property_type) FROM k
+UNION ALL SELECT 'scraped_at', count(*) - count(scraped_at) FROM k
+UNION ALL SELECT 'url', count(*) - count(url) FROM k
+"""
