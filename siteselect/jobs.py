@@ -22,7 +22,7 @@ from siteselect.plans import learning as L
 from siteselect.plans import rent as R
 from siteselect.plans import scoring as S
 from siteselect.operators.names import zone_named_in_text
-from siteselect.session import configure, run_dir
+from siteselect.session import configure, materialize, run_dir
 from siteselect.sources.workbooks import export_workbooks
 from siteselect.sources.tables import Tables
 
@@ -251,13 +251,13 @@ def _features(t: Tables) -> tuple[DataFrame, DataFrame]:
     access = I.road_accessibility(t.zones, I.located_segments(t.road_segments, index))
     usable = _usable(t).persist()
     zone_rent = R.rent_per_sqm(usable)
-    city = R.city_median_rent_per_sqm(usable)
+    city = materialize(R.city_median_rent_per_sqm(usable))
     feats = I.build_zone_features(t.zones, density, light, access, zone_rent, city,
                                   _map_pois(t, index))
     # One row per zone and category, reused by every scoring step: written
     # once to the shared checkpoint folder instead of recomputed from the
     # large inputs for each use.
-    return feats.checkpoint(eager=True), city.checkpoint(eager=True)
+    return materialize(feats), city
 
 
 def build_zone_features(spark, root):
@@ -266,7 +266,7 @@ def build_zone_features(spark, root):
 
 def _normalised(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     feats, city = _features(t)
-    return feats, S.normalize_indicators(feats).checkpoint(eager=True), city
+    return feats, materialize(S.normalize_indicators(feats)), city
 
 
 def normalize_indicators(spark, root):
@@ -371,5 +371,5 @@ def duplicate_poi_across_sources(spark, root):
 
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
            and n not in ("Lexicon", "Gazetteer", "ZoneIndex", "Tables", "configure", "DataFrame",
-                         "SparkSession", "F", "zone_named_in_text", "run_dir",
+                         "SparkSession", "F", "zone_named_in_text", "run_dir", "materialize",
                          "export_workbooks")]

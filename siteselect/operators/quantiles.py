@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteselect.session import materialize
+
 
 def global_exact_median(df: DataFrame, value: str, out: str = "median") -> DataFrame:
     """One row holding the exact median of ``value`` (mean of the two middle values).
@@ -17,9 +19,8 @@ def global_exact_median(df: DataFrame, value: str, out: str = "median") -> DataF
     computed from the same partitioning. Null values are ignored.
     """
     vals = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_n"))
-    sliced = (vals.repartitionByRange(value)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = materialize(vals.repartitionByRange(value)
+                         .withColumn("_slice", F.spark_partition_id()))
     run = (Window.partitionBy("_slice").orderBy(value)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = sliced.withColumn("_local", F.sum("_n").over(run))

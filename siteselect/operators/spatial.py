@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteselect.session import shared_dir
+from siteselect.session import materialize
 from siteselect.functions.geometry import (
     EARTH_RADIUS_M, METRES_PER_DEGREE, edges_sql, haversine_m, inside_sql, point_segment_distance_m)
 
@@ -59,8 +59,7 @@ class ZoneIndex:
             F.sort_array(F.collect_list(F.struct("zone_id", "edges"))).alias("cands"))
         # Materialise the index once in the shared checkpoint folder: the size
         # check and every later join read the same cells.
-        shared_dir(zones.sparkSession)
-        cells = cells.checkpoint(eager=True)
+        cells = materialize(cells)
         size = cells.agg(
             F.count("*").alias("n"),
             F.sum(F.expr("aggregate(cands, 0L, (a, c) -> a + size(c.edges))")).alias("e"),

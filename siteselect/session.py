@@ -64,3 +64,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    A reliable checkpoint writes in a second job; persisting first lets that
+    job read the computed partitions instead of running the plan again. The
+    persisted copy is released once the checkpoint files exist. The result
+    has no lineage back to the inputs, so a lost executor re-reads the files.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
