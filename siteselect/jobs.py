@@ -373,3 +373,45 @@ __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
            and n not in ("Lexicon", "Gazetteer", "ZoneIndex", "Tables", "configure", "DataFrame",
                          "SparkSession", "F", "zone_named_in_text", "run_dir", "materialize",
                          "export_workbooks")]
+
+
+# ---- publishing: jobs that write their results ---------------------------
+
+def publish_extracts(spark, root, out):
+    """Write the cafe and gym extracts as single CSV files with a byte-order mark.
+
+    Returns the row count of each file, observed during the write.
+    """
+    from siteselect.sources.files import write_csv_bom
+    return {"cafes": write_csv_bom(extract_cafes(spark, root), f"{out}/cafes"),
+            "gyms": write_csv_bom(extract_gyms(spark, root), f"{out}/gyms")}
+
+
+def publish_clean_rent(spark, root, lake):
+    """Write cleaned rent listings to the processed layer, one partition per source file.
+
+    A rerun over some source files replaces only those partitions. The null
+    profile of the priced rows is returned for inspection.
+    """
+    from siteselect.sources.files import write_lake
+    path = write_lake(clean_rent_listings(spark, root), lake, "processed/rent", ["source_file"])
+    return path, rent_null_profile(spark, root)
+
+
+def publish_place_feed(spark, root, lake):
+    """Write parsed place records to the raw layer and invalid payloads to quarantine."""
+    from siteselect.sources.feed import parse_places
+    from siteselect.sources.files import write_lake
+    records, bad = parse_places(_t(spark, root).feed_messages)
+    day = F.to_date("broker_ts").alias("day")
+    write_lake(records.withColumn("day", day), lake, "raw/places", ["day"])
+    write_lake(bad.withColumn("day", day), lake, "quarantine/places", ["day"])
+    return f"{lake}/raw/places", f"{lake}/quarantine/places"
+
+
+def publish_rankings(spark, root, out):
+    """Write the ranking table (Parquet) and the zone report (CSV with a byte-order mark)."""
+    from siteselect.sources.files import write_csv_bom
+    rank_locations(spark, root).write.mode("overwrite").parquet(f"{out}/rankings")
+    rows = write_csv_bom(zone_report(spark, root), f"{out}/zone_report", single_file=False)
+    return f"{out}/rankings", rows
