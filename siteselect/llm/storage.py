@@ -1,0 +1,17 @@
+"""Tables kept between the steps of a job, in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from siteselect.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so that later steps neither recompute nor lose it.
+
+    The files survive lost executors, and their size tells Spark which joins it may broadcast.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
