@@ -35,7 +35,7 @@ from siteselect.llm.storage import stored
 
 SPACE = "▁"
 # Word counts sent to every task.
-FREQUENT = 200_000
+FREQUENT = 100_000
 # More characters than any piece has.
 LONGEST = 64
 # Words a task counts before it hands them on.
@@ -183,7 +183,7 @@ class DocumentModel:
 
     lattice: Lattice
     counts: DataFrame
-    frequent: dict[bytes, tuple[int, list[int]]]
+    frequent: pa.Table
     texts: list[int]
     words: list[int]
     distinct: list[int]
@@ -209,6 +209,18 @@ class DocumentModel:
         return (DISCOUNT * self.all_distinct + 1) / (self.train_tokens + 1.0)
 
 
+def frequent_words(counts: DataFrame) -> pa.Table:
+    """The rows of ``counts`` from the lowest count on that at most ``FREQUENT`` words reach."""
+    level = F.floor(8 * F.log2("n"))
+    at, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        at = row["level"]
+    return counts.where(F.lit(False) if at is None else level >= at).toArrow()
+
+
 def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang", rounds: int = 3) -> DocumentModel:
     """Count the words of ``docs`` and fit the lattice to them.
 
@@ -223,11 +235,11 @@ def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang",
     by = [F.col("by")[i] for i in range(len(classes))]
     total = counts.agg(F.count("*").alias("v"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"w{i}") for i, c in enumerate(by)],
                        *[F.count_if(c > 0).alias(f"v{i}") for i, c in enumerate(by)]).first()
-    frequent = {bytes(r["word"]): (r["n"], r["by"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
+    frequent = frequent_words(counts)
     lattice = vocabulary(vocabulary_path)
-    if frequent:
+    if total["v"]:
         for _ in range(rounds):
-            lattice = lattice.refit(lattice.expected(list(frequent)[:FREQUENT // 10]))
+            lattice = lattice.refit(lattice.expected(frequent["word"][:FREQUENT // 5].to_pylist()))
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used: Counter = Counter()
@@ -248,9 +260,9 @@ def score_documents(docs: DataFrame, model: DocumentModel) -> DataFrame:
     A null text is empty: only its end is scored. Repeated rows are scored each on their own.
     """
     lattice, shares, free, total, below = model.lattice, model.shares(), model.free(), model.train_tokens + 1.0, model.base_total
-    common = {w: i for i, w in enumerate(model.frequent)}
-    n = np.array([c for c, _ in model.frequent.values()], float)
-    by = np.array([c for _, c in model.frequent.values()], float).reshape(len(n), len(shares))
+    common = {w: i for i, w in enumerate(model.frequent["word"].to_pylist())}
+    n = model.frequent["n"].to_numpy().astype(float)
+    by = np.array(pa.array([], pa.int64()) if not common else model.frequent["by"].combine_chunks().flatten(), float).reshape(len(n), len(shares))
     parts = np.exp(np.array([lattice.word(w) for w in common], float))
     anywhere = np.maximum(n - DISCOUNT, 0) / total + free * parts
     weights = np.column_stack([np.log10((n + 0.5) / below)] + [np.log10(np.maximum(by[:, i] - DISCOUNT, 0) / size + left * anywhere) for i, (_, size, left) in enumerate(shares)])
