@@ -6,7 +6,7 @@ them in log space. So words never seen in training get the probability of their
 
 The pieces are those of an existing vocabulary. Its scores give the first weights, and
 expectation-maximisation fits them to the words of the training documents: a few rounds on frequent
-words, then one over all distinct words. A word that training has seen is a segmentation of its own,
+words, then one over all distinct words that occur twice or more. A word that training has seen is a segmentation of its own,
 weighted by its discounted count; what the discount sets free goes to the subword lattice.
 
 A corpus mixes languages, so counts are kept for each class of documents (their language), and a
@@ -41,7 +41,6 @@ LONGEST = 64
 # Words a task counts before it hands them on.
 COUNTED = 500_000
 WORDS_A_TASK = 100_000
-LOG10 = math.log(10)
 # Taken off every count for words not seen yet, and the most classes with counts of their own.
 DISCOUNT = 0.7
 CLASSES = 15
@@ -103,7 +102,20 @@ class Lattice:
     def word(self, word: bytes) -> float:
         """Log-probability of a word."""
         text = SPACE + word.decode("utf-8", "replace")
-        return self.forward(self.edges(text), len(text))
+        size = len(text)
+        if size > LONGEST:
+            return self.forward(self.edges(text), size)
+        total, known = [1.0] + [0.0] * size, self.weights.get
+        for i in range(size):  # the same recursion, without room for long words
+            here = total[i]
+            if not known(text[i]):
+                total[i + 1] += here * math.exp(self.byte * len(text[i].encode("utf-8", "replace")))
+            for j in range(i + 1, size + 1):
+                weight = known(text[i:j])
+                if weight is None:
+                    break
+                total[j] += here * weight
+        return math.log(total[size]) if total[size] > 1e-290 else self.forward(self.edges(text), size)
 
     def expected(self, words: Iterable[bytes]) -> Counter:
         """How often each piece is used for distinct words, over all segmentations; '' counts bytes.
@@ -248,7 +260,8 @@ def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang",
             yield pa.RecordBatch.from_pydict({"piece": pa.array(used.keys(), pa.string()), "n": pa.array(used.values(), pa.float64())})
 
         # Words are few bytes but take long to work on, so they are dealt out by number.
-        used = counts.select("word").repartition(1 + total["v"] // WORDS_A_TASK).mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        # Words that occur once are left out, since many are slips.
+        used = counts.where("n > 1").select("word").repartition(1 + total["v"] // WORDS_A_TASK).mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
         lattice = lattice.refit({r["piece"]: r["n"] for r in used})
     n = range(len(classes))
     return DocumentModel(lattice, counts, frequent, texts, [total[f"w{i}"] for i in n], [total[f"v{i}"] for i in n], total["v"])
@@ -282,16 +295,30 @@ def score_documents(docs: DataFrame, model: DocumentModel) -> DataFrame:
                     rare = Counter(w for w, i in zip(words, places, strict=True) if i < 0) if len(words) and found.min() < 0 else {}
                     found = found[found >= 0]
                     sums = ends + weights[found].sum(0)
-                    out.append((len(words) + 1, len(found) + (texts > 0), sums.tolist(), [{"word": w, "k": k, "parts": lattice.word(w) / LOG10} for w, k in rare.items()]))
-                kinds = (pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.struct([("word", pa.binary()), ("k", pa.int64()), ("parts", pa.float64())])))
+                    out.append((len(words) + 1, len(found) + (texts > 0), sums.tolist(), [{"word": w, "k": k} for w, k in rare.items()]))
+                kinds = (pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.struct([("word", pa.binary()), ("k", pa.int64())])))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], *(pa.array([r[i] for r in out], t) for i, t in enumerate(kinds))],
                                                  ["doc_id", "row", "n_tokens", "n_known", "sums", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(id_text(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        score, f"doc_id {kind}, row long, n_tokens long, n_known long, sums array<double>, rare array<struct<word:binary,k:long,parts:double>>"), "scored")
+        score, f"doc_id {kind}, row long, n_tokens long, n_known long, sums array<double>, rare array<struct<word:binary,k:long>>"), "scored")
+
+    @F.arrow_udf("double")
+    def in_parts(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen: dict[bytes, float] = {}  # the join brings equal words together
+        for batch in words:
+            out = []
+            for word in batch.to_pylist():
+                if (weight := seen.get(word)) is None:
+                    if len(seen) > 10_000:
+                        seen.clear()
+                    weight = seen[word] = math.exp(lattice.word(word))
+                out.append(weight)
+            yield pa.array(out, pa.float64())
+
     rest = (rows.select("row", F.explode("rare").alias("w")).select("row", "w.*").join(model.counts, "word", "left")
-            .withColumn("n", F.coalesce("n", F.lit(0))).withColumn("parts", F.pow(F.lit(10.0), "parts")))
+            .withColumn("n", F.coalesce("n", F.lit(0))).withColumn("parts", in_parts("word")))
     anywhere_ = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total + free * F.col("parts")
     # A long word's probability can be too small for a double; it then keeps the least one.
     inside = [F.log10(F.greatest(F.greatest(F.coalesce(F.col("by")[i], F.lit(0)) - DISCOUNT, F.lit(0.0)) / size + left * F.col("anywhere"), F.lit(1e-300)))
