@@ -29,21 +29,37 @@ def _share(*key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(1_000_003)) / 1_000_003
 
 
+def admitted(wanted: dict[tuple[int, int], int], room: list[int]) -> list[float]:
+    """The share of requests (from one shard to another) that each shard can let in.
+
+    A shard has its free room and what leaves it; the shares are lowered until all quotas hold.
+    """
+    shares = [1.0] * len(room)
+    for _ in range(100):
+        for s, free in enumerate(room):
+            coming = sum(n for (_, to), n in wanted.items() if to == s)
+            going = sum(n * shares[to] for (at, to), n in wanted.items() if at == s)
+            shares[s] = min(shares[s], max(0.0, (free + going) / coming)) if coming else shares[s]
+    return shares
+
+
 def propagate(cells: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
     """Move cells (``same``, ``cell``, ``n``, ``shard``) towards most of their group, under ``quota``."""
+    open_ = [True] * shards
     for turn in range(rounds):
         load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [max(0, quota - load.get(s, 0)) for s in range(shards)]
-        open_ = F.array(*[F.lit(r > quota // 100) for r in room])
+        room = [quota - load.get(s, 0) for s in range(shards)]
         pull = cells.groupBy("same", "shard").agg(F.sum("n").alias("pull"))
-        wish = pull.where(F.element_at(open_, F.col("shard") + 1)).groupBy("same").agg(F.max(F.struct("pull", F.xxhash64("same", "shard").alias("tie"), "shard")).alias("to"))
+        wish = pull.where(F.element_at(F.array(*map(F.lit, open_)), F.col("shard") + 1)).groupBy("same").agg(F.max(F.struct("pull", F.xxhash64("same", "shard").alias("tie"), "shard")).alias("to"))
         here = F.struct(F.col("pull"), F.xxhash64("same", "shard").alias("tie"), F.col("shard"))
         asked = stored(cells.join(pull, ["same", "shard"]).join(wish, "same", "left")
                        .withColumn("to", F.when(F.col("to") > here, F.col("to.shard"))).select("same", "cell", "n", "shard", "to"), "cells")
-        wanted = {r["to"]: r["n"] for r in asked.where("to is not null").groupBy("to").agg(F.sum("n").alias("n")).collect()}
+        wanted = {(r["shard"], r["to"]): r["n"] for r in asked.where("to is not null").groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
         if not wanted:
             break
-        taken = F.array(*[F.lit(min(1.0, room[s] / wanted[s]) if s in wanted else 0.0) for s in range(shards)])
+        shares = admitted(wanted, room)
+        open_ = [o and s > 0.05 for o, s in zip(open_, shares, strict=True)]
+        taken = F.array(*map(F.lit, shares))
         # A small group moves as a whole; the cells of a large one are let in one by one.
         ticket = F.when(F.col("n") > 1 + quota // 1000, _share("same", "cell", F.lit(turn))).otherwise(_share("same", F.lit(turn)))
         moves = F.col("to").isNotNull() & (ticket < F.element_at(taken, F.coalesce("to", F.lit(0)) + 1))
