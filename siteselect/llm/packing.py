@@ -140,7 +140,7 @@ def best_fit(lengths: dict[int, int], size: int) -> Bins:
 def local_search(bins: Bins, size: int, rounds: int = 4_000) -> Bins:
     """Shift fill from emptier bins to fuller ones until no exchange adds to the squared fill.
 
-    The emptiest kind of bin is the donor. For every fuller kind the step that adds most is taken:
+    The emptiest kind of bin is the donor. For every other bin at least as full the step that adds most is taken:
     a piece moves over, or one piece or two are exchanged for a shorter sum. ``rounds`` bounds the
     steps; each handles all sequences of both kinds at once.
     """
@@ -150,13 +150,13 @@ def local_search(bins: Bins, size: int, rounds: int = 4_000) -> Bins:
         open_ = [b for b in open_ if bins[b] > 0]
         step = None
         for i, donor in enumerate(open_[:8]):
-            step = _best_step(donor, open_[i + 1:], size)
+            step = _best_step(donor, open_[i + 1:] + [donor] * (bins[donor] > 1), size)
             if step:
                 break
         if not step:
             break
         taker, out, back = step
-        n = min(bins[donor], bins[taker])
+        n = bins[donor] // 2 if donor == taker else min(bins[donor], bins[taker])
         for old in (donor, taker):
             bins[old] -= n
         less, more = Counter(donor), Counter(taker)
