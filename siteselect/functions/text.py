@@ -38,6 +38,11 @@ def strip_text(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), f"^{WS}+|{WS}+$", "")
 
 
+def single_spaces(col: Column | str) -> Column:
+    """Turn every run of whitespace, a single tab or no-break space too, into one space, then trim."""
+    return strip_text(F.regexp_replace(_c(col), f"{WS}+", " "))
+
+
 def collapse_whitespace(col: Column | str) -> Column:
     """Turn each run of two or more whitespace characters into one space, then trim.
 

@@ -29,7 +29,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     cols = [*keys]
     if count:
         cols.append(F.col("_tot").cast("bigint").alias(count))
-    cols.append(((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
+    cols.append(((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
     return r.select(*cols)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import haversine_m
-from siteselect.functions.text import collapse_whitespace, name_key, normalize_phone, strip_text
+from siteselect.functions.text import single_spaces, name_key, normalize_phone, strip_text
 from siteselect.operators.names import Gazetteer
 
 CLEAN_COLUMNS = ("name", "address", "phone", "phone_kind", "source_file", "web_scraper_start_url")
@@ -17,8 +17,8 @@ def normalize_directory(raw: DataFrame) -> DataFrame:
     """Scraped listings in the cleaned layout; one output row per input row."""
     phone, kind = normalize_phone("phone")
     return raw.select(
-        collapse_whitespace("listing_name").alias("name"),
-        collapse_whitespace("address").alias("address"),
+        single_spaces("listing_name").alias("name"),
+        single_spaces("address").alias("address"),
         phone.alias("phone"), kind.alias("phone_kind"),
         "source_file", "web_scraper_start_url")
 
@@ -33,7 +33,7 @@ def split_chain_branch(name: str) -> tuple[F.Column, F.Column]:
 
 def directory_branches(raw: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Chain, branch and the branch's zone for every listing."""
-    d = raw.select("web_scraper_order", collapse_whitespace("listing_name").alias("_n"))
+    d = raw.select("web_scraper_order", single_spaces("listing_name").alias("_n"))
     chain, branch = split_chain_branch("_n")
     d = d.select("web_scraper_order", chain.alias("chain"), branch.alias("branch"))
     return gazetteer.resolve(d, "branch").select("web_scraper_order", "chain", "branch",

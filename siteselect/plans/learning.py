@@ -7,7 +7,6 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,17 +73,18 @@ def predict_potential(normalised: DataFrame, outcomes: DataFrame,
     lr = LogisticRegression(regParam=2 * l2, elasticNetParam=0.0, fitIntercept=True,
                             standardization=False, maxIter=500, tol=1e-12, family="binomial")
     model = lr.fit(assembler.transform(labelled))
-    scored = model.transform(assembler.transform(
-        normalised.select("zone_id", "category", *NORMALISED, *cat_cols)))
+    weights = [float(w) for w in model.coefficients]
+    terms = [F.col(c) * w for c, w in zip(NORMALISED, weights)]
+    terms += [c * w for c, w in zip(cat_cols, weights[len(NORMALISED):])]
+    margin = sum(terms, F.lit(float(model.intercept)))
     labels = outcomes.dropDuplicates(["zone_id", "category", "period"]).select(
         "zone_id", "category", F.col("high_potential").cast("int").alias("label"))
-    return (scored.select("zone_id", "category",
-                          vector_to_array("probability")[1].alias("probability"))
+    return (normalised.select("zone_id", "category", (1 / (1 + F.exp(-margin))).alias("probability"))
             .join(labels, ["zone_id", "category"], "left"))
 
 
 def kmeans_hotspots(pois: DataFrame, k: int = 5, seed: int = 7, ref_lat: float = 31.22,
-                    categories=CATEGORIES, refine_iters: int = 50) -> DataFrame:
+                    categories=CATEGORIES) -> DataFrame:
     """k-means clusters of business locations per category, largest first.
 
     MLlib fits each category on coordinates in km. A few Lloyd steps written
@@ -106,10 +106,10 @@ def kmeans_hotspots(pois: DataFrame, k: int = 5, seed: int = 7, ref_lat: float =
         data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(p)
         model = KMeans(k=kk, seed=seed, maxIter=100, tol=1e-9).fit(data)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        for _ in range(refine_iters):
+        moved = True
+        while moved:  # sums in another order differ by rounding, far below a millimetre
             new = _lloyd_step(p, centres)
-            if new == centres:
-                break
+            moved = any(math.dist(a, b) > 1e-9 for a, b in zip(new, centres))
             centres = new
         assign = _assign(p, centres)
         sizes = assign.groupBy("cid").agg(F.count("*").alias("size"),

@@ -48,7 +48,11 @@ def with_payload(messages: DataFrame, id_field: Column | str) -> DataFrame:
 
     ``id_field`` is the id's JSON path, or a column choosing the path per row.
     """
-    m = messages.withColumn("_v", F.expr("try_parse_json(payload)"))
+    # The parser ignores what follows a value. Between brackets and before an end mark, such a rest
+    # breaks the array or moves the mark.
+    m = messages.withColumn("_w", F.expr("try_parse_json(concat('[', payload, ',true]'))"))
+    alone = F.expr("try_variant_get(_w, '$[1]', 'boolean')") & F.expr("try_variant_get(_w, '$[2]', 'variant') is null")
+    m = m.withColumn("_v", F.when(alone, F.expr("try_variant_get(_w, '$[0]', 'variant')"))).drop("_w")
     obj = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     if isinstance(id_field, str):
         has_id = _json_type("_v", f"$.{id_field}") == "STRING"

@@ -22,10 +22,13 @@ from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siteselect.session import materialize
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -183,31 +186,37 @@ def export_workbooks(df: DataFrame, by: str, folder: str, max_rows: int = 100_00
                      name_prefix: str = "") -> DataFrame:
     """Write ``df`` as workbooks grouped by column ``by``, at most ``max_rows`` rows each.
 
-    Each group value is split into ceil(count / max_rows) parts by a hash of
-    the row, so a large group is spread over several tasks and workbooks.
-    Returns one row per written workbook: (group, part, path, rows).
+    A large group is first dealt out by chance into as many heaps as it needs workbooks, then each
+    heap is numbered and cut, so no task holds a whole group and no workbook is over the limit.
+    Rows with a null group form a group of their own. Files are named by the group and a checksum
+    of it, since different groups can look alike once signs are left out. The workbooks are written
+    when this is called. Returns one row per workbook: (group, part, path, rows).
     """
     max_rows = min(max_rows, SHEET_ROWS - 1)
     cols = [c for c in df.columns]
-    counts = df.groupBy(by).agg(F.count("*").alias("_cnt"))
-    parts = F.ceil(F.col("_cnt") / F.lit(max_rows)).cast("int")
-    keyed = df.join(counts, by)
-    keyed = keyed.withColumn(
-        "_part", F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in cols]), parts).cast("int"))
-    keyed = keyed.withColumn("_group", F.coalesce(F.col(by).cast("string"), F.lit("_null")))
+    counts = df.groupBy(by).agg(F.count("*").alias("_cnt")).select(F.col(by).alias("_by"), "_cnt")
+    keyed = df.join(counts, F.col(by).eqNullSafe(F.col("_by")))
+    heaps = F.ceil(F.col("_cnt") / F.lit(max_rows))
+    keyed = keyed.withColumn("_heap", F.pmod(F.xxhash64(F.monotonically_increasing_id()), heaps).cast("int"))
+    group = F.col(by).cast("string")
+    keyed = materialize(keyed.withColumn("_key", F.when(group.isNull(), F.lit("none")).otherwise(F.hex(F.crc32(group.cast("binary")))))
+                        .withColumn("_group", group))
+    place = F.row_number().over(Window.partitionBy("_key", "_group", "_heap").orderBy(F.xxhash64(*cols)))
+    keyed = keyed.withColumn("_cut", F.floor((place - 1) / max_rows).cast("int"))
     out_schema = "group string, part int, path string, rows bigint"
+    root = folder.rstrip("/")
+    root = root if "://" in root else f"file://{root.removeprefix('file:')}"
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        group = str(pdf["_group"].iloc[0])
-        part = int(pdf["_part"].iloc[0])
-        safe = re.sub(r"[^\w.-]+", "_", group, flags=re.UNICODE)
-        target = f"{folder.rstrip('/')}/{name_prefix}{safe}_part{part:04d}.xlsx"
+        group, key, heap, cut = (pdf[c].iloc[0] for c in ("_group", "_key", "_heap", "_cut"))
+        # Readers skip files whose names begin with an underscore or a dot.
+        safe = re.sub(r"[^\w.-]+", "_", group or "", flags=re.UNICODE).strip("_.") or "unnamed"
+        target = f"{name_prefix}{safe}_{key}_part{heap:04d}-{cut}.xlsx"
         data = pdf[cols].astype(object).where(pdf[cols].notna(), None)
-        body = workbook_bytes(cols, data.values.tolist())
-        local = target.replace("file:", "")
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "wb") as fh:
-            fh.write(body)
-        return pd.DataFrame([{"group": group, "part": part, "path": target, "rows": len(pdf)}])
-
-    return keyed.groupBy("_group", "_part").applyInPandas(write, out_schema)
+        files, at = fs.FileSystem.from_uri(root)
+        files.create_dir(at, recursive=True)
+        with files.open_output_stream(f"{at}/{target}") as out:
+            out.write(workbook_bytes(cols, data.values.tolist()))
+        return pd.DataFrame([{"group": group, "part": heap, "path": f"{folder.rstrip('/')}/{target}", "rows": len(pdf)}])
+
+    return materialize(keyed.groupBy("_key", "_group", "_heap", "_cut").applyInPandas(write, out_schema))

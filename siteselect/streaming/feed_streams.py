@@ -21,7 +21,6 @@ from siteselect.operators.lexicon import Lexicon
 from siteselect.operators.spatial import ZoneIndex
 from siteselect.functions.text import parse_rent
 from siteselect.sources.feed import latest_place_state, parse_places, parse_rents
-from siteselect.plans.features import CATEGORIES
 
 PLACE_STATE_COLUMNS = ("place_id", "name", "category", "lat", "lng", "rating",
                        "user_ratings_total", "business_status", "updated_at", "message_count")
@@ -121,10 +120,10 @@ def current_places(spark: SparkSession, table: str) -> DataFrame:
             .select(*PLACE_STATE_COLUMNS))
 
 
-def zone_place_counts(state: DataFrame, index: ZoneIndex, categories=CATEGORIES) -> DataFrame:
+def zone_place_counts(state: DataFrame, index: ZoneIndex) -> DataFrame:
     """Operating places per zone and category from current place state."""
     s = state.where((F.col("business_status") == "OPERATIONAL") & F.col("lat").isNotNull()
-                    & F.col("lng").isNotNull() & F.col("category").isin(*categories))
+                    & F.col("lng").isNotNull())
     s = index.assign(s.select("place_id", "category", F.col("lng").alias("lon"), "lat"))
     return (s.where(F.col("zone_id").isNotNull()).groupBy("zone_id", "category")
             .agg(F.count_distinct("place_id").alias("places")))

@@ -31,7 +31,7 @@ def test_workbook_round_trip_and_split(spark, scratch):
     df = spark.createDataFrame(rows, "district string, ad string, rent string, location string")
     written = export_workbooks(df, "district", f"{scratch}/xlsx", max_rows=5).collect()
     assert sum(w["rows"] for w in written) == 25
-    assert all(w["rows"] <= 13 for w in written) and len(written) >= 4
+    assert all(w["rows"] <= 5 for w in written)
     back = ingest_workbooks(spark, f"{scratch}/xlsx", ["district", "ad", "rent", "location"])
     assert sorted(map(tuple, back.drop("source_file", "sheet_row").collect()), key=str) == \
         sorted(rows, key=str)
@@ -40,6 +40,15 @@ def test_workbook_round_trip_and_split(spark, scratch):
     assert sheet[0] == ["district", "ad", "rent", "location"]
 
 
+def test_workbooks_keep_null_and_similar_groups(spark, scratch):
+    rows = [("x y", "1"), ("x_y", "2"), (None, "3"), ("none", "4"), ("x y", "1")]
+    df = spark.createDataFrame(rows, "district string, ad string")
+    written = export_workbooks(df, "district", f"{scratch}/xlsx", max_rows=10).collect()
+    assert len({w["path"] for w in written}) == 4
+    back = ingest_workbooks(spark, f"{scratch}/xlsx", ["district", "ad"]).drop("source_file", "sheet_row")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_lake_rerun_replaces_only_its_partitions(spark, scratch):
     a = spark.createDataFrame([("f1", 1), ("f2", 2)], "source_file string, v int")
     write_lake(a, scratch, "processed", ["source_file"])

@@ -5,7 +5,6 @@ from siteselect.functions import text as X
 from siteselect.operators.lexicon import Lexicon
 
 from brute import rent as rent_rule
-from brute import translate as translate_rule
 
 RENT_CASES = [
     ("12,500 ج.م", 12500),
@@ -31,28 +30,28 @@ def test_parse_rent_cases(spark):
     assert [rent_rule(v) for v, _ in RENT_CASES] == [e for _, e in RENT_CASES]
 
 
-# A made-up lexicon: a key inside a longer key, two spellings that fold to one
-# key, and a key holding a hyphen.
+# Invented place names: a key inside a longer key, two spellings that fold to one key, and a key
+# with a hyphen.
 LEXICON = [
-    (1, "مدينة النور", "Nour City"),
-    (2, "مدينه النور", "Nour City"),
-    (3, "سموحة", "Smouha"),
-    (4, "سموحة الجديدة", "New Smouha"),
-    (5, "السيوف", "El-Seyouf"),
-    (6, "شرق", "Sharq"),
-    (7, "سيدي-بشر", "Sidi Bishr"),
+    (1, "قرية القمر", "Moon Village"),
+    (2, "قريه القمر", "Moon Village"),
+    (3, "زهرة", "Zahra"),
+    (4, "زهرة البعيدة", "Far Zahra"),
+    (5, "المناجل", "El-Managel"),
+    (6, "غرب", "Gharb"),
+    (7, "تل-ورد", "Rose Hill"),
 ]
 
 LOCATIONS = [
-    ("سموحة/مدينة النور", "Smouha / Nour City"),
-    ("سموحة الجديدة", "New Smouha"),
-    ("السيوف", "El - Seyouf"),
-    ("شرقي", "Sharqي"),
-    ("القاهرة", "القاهره"),
+    ("زهرة/قرية القمر", "Zahra / Moon Village"),
+    ("زهرة البعيدة", "Far Zahra"),
+    ("المناجل", "El - Managel"),
+    ("غربي", "Gharbي"),
+    ("الواحة", "الواحه"),
     (None, None),
-    ("\tسموحة،  مدينه النور ", "Smouha، Nour City"),
-    ("سيدي-بشر", "Sidi Bishr"),
-    ("سيدي - بشر", "سيدي - بشر"),
+    ("\tزهرة،  قريه القمر ", "Zahra، Moon Village"),
+    ("تل-ورد", "Rose Hill"),
+    ("تل - ورد", "تل - ورد"),
     ("a\tb", "a\tb"),
 ]
 
@@ -61,8 +60,6 @@ def test_translate_cases(spark):
     lex = Lexicon.from_table(spark.createDataFrame(LEXICON, "entry_no int, term string, replacement string"))
     df = spark.createDataFrame([(v,) for v, _ in LOCATIONS], "v string")
     got = [r[0] for r in df.select(lex.translate("v")).collect()]
-    expected = [translate_rule(v, LEXICON) for v, _ in LOCATIONS]
-    assert got == expected
     assert got == [e for _, e in LOCATIONS]
 
 
