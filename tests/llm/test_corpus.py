@@ -63,8 +63,8 @@ def _split_groups(spark, texts, shards):
 
 
 def test_shards_are_even_and_keep_groups(spark, odd, none):
-    copies = ["same"] * 30 + [f"t{i % 70}" for i in range(170)]
-    assert _split_groups(spark, copies + [f"alone {i}" for i in range(200)], 8) <= 0.05
+    copies = ["same"] * 300 + [f"t{i % 700}" for i in range(1700)]
+    assert _split_groups(spark, copies + [f"alone {i}" for i in range(2000)], 8) <= 0.05
     # Where every document is linked, no gap can be filled without splitting groups: most still stay whole.
     assert _split_groups(spark, copies * 2, 8) < 0.5
     assert sharding.assign_shards(odd, shards=3).count() == len(ODD)
