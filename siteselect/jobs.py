@@ -47,14 +47,27 @@ def _map_pois(t: Tables, index: ZoneIndex | None = None) -> DataFrame:
     return FT.map_pois(t.osm_features, index or ZoneIndex.build(t.zones))
 
 
-def extract_cafes(spark, root):
+# Place extracts that a city guide asks for, as tag dictionaries.
+GUIDE_REQUESTS = {
+    "health": {"amenity": ["pharmacy", "clinic"]},
+    "food": {"amenity": ["restaurant", "fast_food"], "shop": "bakery"},
+    "recreation": {"leisure": "park", "sport": "swimming"},
+    "education": {"amenity": "school"},
+}
+
+
+def extract_places_by_tags(spark, root, requests=GUIDE_REQUESTS):
+    """Named city places for each request, a dictionary from tag to the values that qualify."""
     t = _t(spark, root)
-    return FT.extract_named(t.osm_features, ZoneIndex.build(t.zones), FT.cafe_predicate())
+    return FT.places_by_tags(t.osm_features, ZoneIndex.build(t.zones), requests)
+
+
+def extract_cafes(spark, root):
+    return extract_places_by_tags(spark, root, {"cafe": FT.CATEGORY_TAGS["cafe"]}).drop("request")
 
 
 def extract_gyms(spark, root):
-    t = _t(spark, root)
-    return FT.extract_named(t.osm_features, ZoneIndex.build(t.zones), FT.gym_predicate())
+    return extract_places_by_tags(spark, root, {"gym": FT.CATEGORY_TAGS["gym"]}).drop("request")
 
 
 def cafes_by_cuisine(spark, root):

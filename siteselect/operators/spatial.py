@@ -53,8 +53,11 @@ class ZoneIndex:
         ).where(F.col("x0").isNotNull() & F.col("y0").isNotNull())
         z = (z.withColumn("cx", F.explode(F.sequence("x0", "x1")))
              .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-             .select("cx", "cy", "zone_id", "edges")
              .dropDuplicates(["cx", "cy", "zone_id"]))
+        # A point's test ray runs along its latitude, so a cell needs only the edges in its band.
+        in_band = (f"filter(edges, e -> floor(least(e.y1, e.y2) / {cell_deg}D) <= cy "
+                   f"AND floor(greatest(e.y1, e.y2) / {cell_deg}D) >= cy)")
+        z = z.select("cx", "cy", "zone_id", F.expr(in_band).alias("edges"))
         cells = z.groupBy("cx", "cy").agg(
             F.sort_array(F.collect_list(F.struct("zone_id", "edges"))).alias("cands"))
         # Materialise the index once in the shared checkpoint folder: the size
@@ -80,8 +83,10 @@ class ZoneIndex:
         joined = keyed.join(cells, ["_cx", "_cy"], "left")
         px = f"`{lon}`"
         py = f"`{lat}`"
-        hit = F.expr(f"get(filter(cands, z -> {inside_sql('z.edges', px, py)}), 0).zone_id")
-        return joined.withColumn(out, hit).drop("_cx", "_cy", "cands")
+        # Exploding the hit keeps a later filter on the zone from running the test a second time.
+        hit = F.expr(f"slice(transform(filter(cands, z -> {inside_sql('z.edges', px, py)}), "
+                     "z -> z.zone_id), 1, 1)")
+        return joined.select(*points.columns, F.explode_outer(hit).alias(out))
 
 
 def _lat_cell_deg(radius_m: float) -> float:

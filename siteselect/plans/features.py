@@ -6,9 +6,11 @@ are collapsed by the feature key (element, osmid), whose copies are exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from siteselect.functions.geometry import centroid
 from siteselect.functions.text import strip_text
@@ -16,7 +18,16 @@ from siteselect.operators.spatial import ZoneIndex, grid_cell, neighbour_counts,
 from siteselect.sources.tables import FEATURE_TAGS
 
 CATEGORIES = ("cafe", "gym", "pharmacy", "restaurant", "bank", "supermarket")
-GYM_LEISURE = ("fitness_centre", "sports_centre")
+# A tag dictionary: for each tag column the value, or the values, that qualify.
+Tags = Mapping[str, str | Sequence[str]]
+CATEGORY_TAGS: dict[str, Tags] = {
+    "cafe": {"amenity": "cafe"},
+    "restaurant": {"amenity": "restaurant"},
+    "pharmacy": {"amenity": "pharmacy"},
+    "bank": {"amenity": "bank"},
+    "supermarket": {"shop": "supermarket"},
+    "gym": {"leisure": ("fitness_centre", "sports_centre"), "sport": "fitness"},
+}
 
 
 def distinct_features(features: DataFrame) -> DataFrame:
@@ -26,19 +37,24 @@ def distinct_features(features: DataFrame) -> DataFrame:
 
 def feature_centroids(features: DataFrame) -> DataFrame:
     """Centroid of every distinct feature with a geometry, in degrees."""
-    f = distinct_features(features.where(F.col("geometry").isNotNull()))
-    return (f.select("osmid", "element", F.col("geometry.kind").alias("kind"),
-                     centroid("geometry").alias("_c"))
-            .select("osmid", "element", "kind", F.col("_c.lon").alias("lon"),
-                    F.col("_c.lat").alias("lat")))
+    f = (features.where(F.col("geometry").isNotNull())
+         .select("osmid", "element", F.col("geometry.kind").alias("kind"), centroid("geometry").alias("_c"))
+         .select("osmid", "element", "kind", F.col("_c.lon").alias("lon"), F.col("_c.lat").alias("lat")))
+    return distinct_features(f)
+
 
+def located_features(features: DataFrame, index: ZoneIndex, *tags: str,
+                     where: Column | None = None) -> DataFrame:
+    """Distinct features with geometry that pass ``where``, their centroid and zone, keeping ``tags``.
 
-def located_features(features: DataFrame, index: ZoneIndex, *tags: str) -> DataFrame:
-    """Distinct features with geometry, their centroid and zone, keeping ``tags``."""
-    f = distinct_features(features.where(F.col("geometry").isNotNull()))
+    The filter runs at the scan, and only the centroid, never the geometry, is shuffled.
+    """
+    f = features.where(F.col("geometry").isNotNull())
+    if where is not None:
+        f = f.where(where)
     f = f.select("osmid", "element", *tags, centroid("geometry").alias("_c")).select(
         "osmid", "element", *tags, F.col("_c.lon").alias("lon"), F.col("_c.lat").alias("lat"))
-    return index.assign(f)
+    return index.assign(distinct_features(f))
 
 
 def assign_zones(features: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -46,68 +62,61 @@ def assign_zones(features: DataFrame, index: ZoneIndex) -> DataFrame:
     return located_features(features, index).select("osmid", "element", "zone_id")
 
 
-def feature_categories() -> Column:
+def matches_tags(tags: Tags, columns: Iterable[str]) -> Column:
+    """Whether a feature has one of the given tags.
+
+    ``tags`` maps a tag column to the value, or the values, that it may have. Whole values are
+    compared. A tag missing from ``columns`` matches nothing.
+    """
+    tests = [F.col(f"`{key}`").isin([value] if isinstance(value, str) else list(value))
+             for key, value in tags.items() if key in set(columns)]
+    return reduce(Column.__or__, tests, F.lit(False))
+
+
+def feature_categories(columns: Iterable[str]) -> Column:
     """Business categories a feature's tags put it in, as an array (may be empty)."""
-    cats = [
-        F.when(F.col("amenity") == "cafe", F.lit("cafe")),
-        F.when(F.col("amenity") == "restaurant", F.lit("restaurant")),
-        F.when(F.col("amenity") == "pharmacy", F.lit("pharmacy")),
-        F.when(F.col("amenity") == "bank", F.lit("bank")),
-        F.when(F.col("shop") == "supermarket", F.lit("supermarket")),
-        F.when(F.col("leisure").isin(*GYM_LEISURE) | (F.col("sport") == "fitness"), F.lit("gym")),
-    ]
+    cats = [F.when(matches_tags(tags, columns), F.lit(c)) for c, tags in CATEGORY_TAGS.items()]
     return F.filter(F.array(*cats), lambda c: c.isNotNull())
 
 
 def map_pois(features: DataFrame, index: ZoneIndex) -> DataFrame:
     """Business points from map features: one row per feature and category, inside a zone."""
-    f = located_features(features, index, "name", "amenity", "shop", "leisure", "sport")
+    business = reduce(Column.__or__, [matches_tags(t, features.columns) for t in CATEGORY_TAGS.values()])
+    tags = [c for c in ("amenity", "shop", "leisure", "sport") if c in features.columns]
+    f = located_features(features, index, "name", *tags, where=business)
     f = f.where(F.col("zone_id").isNotNull())
     return f.select(
         F.lit("osm").alias("source"),
         F.concat_ws("/", "element", F.col("osmid").cast("string")).alias("source_id"),
-        F.explode(feature_categories()).alias("category"),
+        F.explode(feature_categories(tags)).alias("category"),
         "name", "lon", "lat", "osmid", "element", "zone_id")
 
 
-def extract_named(features: DataFrame, index: ZoneIndex, predicate: Column) -> DataFrame:
-    """Named features matching ``predicate`` whose centroid is inside a zone.
+def places_by_tags(features: DataFrame, index: ZoneIndex, requests: Mapping[str, Tags]) -> DataFrame:
+    """Named places inside a zone for each of several tag dictionaries, in one pass.
 
-    One row per distinct (name, latitude, longitude). The name is kept byte
-    for byte; an empty name counts as a name. Without a ``name`` column the
-    result is empty but typed.
+    One row per request and distinct (name, latitude, longitude). The name is kept byte for byte;
+    an empty name counts as a name. Without a ``name`` column the result is empty but typed.
     """
-    schema = T.StructType([T.StructField("name", T.StringType()),
-                           T.StructField("latitude", T.DoubleType()),
-                           T.StructField("longitude", T.DoubleType())])
     if "name" not in features.columns:
-        return features.sparkSession.createDataFrame([], schema)
-    for c in ("amenity", "leisure", "sport"):
-        if c not in features.columns:
-            features = features.withColumn(c, F.lit(None).cast("string"))
-    f = features.where(predicate & F.col("name").isNotNull() & F.col("geometry").isNotNull())
-    f = f.select("name", centroid("geometry").alias("_c")).select(
-        "name", F.col("_c.lon").alias("lon"), F.col("_c.lat").alias("lat"))
-    f = index.assign(f).where(F.col("zone_id").isNotNull())
-    return (f.select("name", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-            .dropDuplicates())
-
-
-def cafe_predicate() -> Column:
-    return F.col("amenity") == "cafe"
-
-
-def gym_predicate() -> Column:
-    return F.col("leisure").isin(*GYM_LEISURE) | (F.col("sport") == "fitness")
+        return features.sparkSession.createDataFrame(
+            [], "request string, name string, latitude double, longitude double")
+    tests = {r: matches_tags(tags, features.columns) for r, tags in requests.items()}
+    wanted = reduce(Column.__or__, tests.values(), F.lit(False))
+    asked = F.array_compact(F.array(*[F.when(test, F.lit(r)) for r, test in tests.items()]))
+    f = (features.where(wanted & F.col("name").isNotNull() & F.col("geometry").isNotNull())
+         .select("name", asked.alias("requests"), centroid("geometry").alias("_c"))
+         .select("name", "requests", F.col("_c.lon").alias("longitude"), F.col("_c.lat").alias("latitude")))
+    inside = index.assign(f, lon="longitude", lat="latitude").where(F.col("zone_id").isNotNull())
+    return inside.select(F.explode("requests").alias("request"), "name", "latitude", "longitude").distinct()
 
 
 def cafes_by_cuisine(features: DataFrame, index: ZoneIndex, cuisine: str = "coffee_shop") -> DataFrame:
     """City cafes whose semicolon-separated cuisine list holds ``cuisine``."""
-    f = located_features(features, index, "name", "amenity", "cuisine")
     items = F.transform(F.split(F.col("cuisine"), ";"), lambda s: strip_text(s))
-    return (f.where(F.col("zone_id").isNotNull() & (F.col("amenity") == "cafe")
-                    & F.exists(items, lambda s: s == cuisine))
-            .select("osmid", "element", "name", "cuisine"))
+    f = located_features(features, index, "name", "cuisine",
+                         where=(F.col("amenity") == "cafe") & F.exists(items, lambda s: s == cuisine))
+    return f.where(F.col("zone_id").isNotNull()).select("osmid", "element", "name", "cuisine")
 
 
 def fold_feature_tags(features: DataFrame) -> DataFrame:
@@ -204,5 +213,3 @@ def nearest_road(pois: DataFrame, roads: DataFrame, max_m: float = 200.0) -> Dat
              .withColumn("site", F.struct("element", "osmid")))
     return nearest_segment(sites, roads, max_m).select(
         "osmid", "element", "segment_id", "highway", "distance_m")
-
-
