@@ -23,6 +23,8 @@ from siteselect.plans import rent as R
 from siteselect.plans import scoring as S
 from siteselect.operators.names import zone_named_in_text
 from siteselect.session import configure, materialize, run_dir
+from siteselect.sources.feed import parse_places
+from siteselect.sources.files import write_csv_bom, write_lake, write_report
 from siteselect.sources.workbooks import export_workbooks
 from siteselect.sources.tables import Tables
 
@@ -154,6 +156,33 @@ def rent_per_sqm(spark, root):
     return R.rent_per_sqm(_usable(_t(spark, root)))
 
 
+def rent_trend_by_zone(spark, root):
+    return R.rent_trend(_usable(_t(spark, root)))
+
+
+def rent_listings_current_merge(spark, root):
+    """Bring the stored listings up to date with the last two scrape files, the newest first.
+
+    Returns the table after each of the two merges, with ``merge_no``. All older files make up the
+    table that the merges start from.
+    """
+    t = _t(spark, root)
+    lexicon = Lexicon.from_table(t.place_lexicon)
+    newest = [r["source_file"] for r in t.rent_raw.select("source_file").where("source_file is not null").distinct()
+              .orderBy(F.desc("source_file")).limit(2).collect()]
+    in_newest = F.coalesce(F.col("source_file").isin(newest), F.lit(False))
+    stored = f"{run_dir(spark, 'rent_listings')}/start"
+    R.merge_scrapes(R.clean_rent_listings(t.rent_raw.where(~in_newest), lexicon), stored)
+    tables = []
+    for n in (1, 2):
+        arrived = t.rent_raw.where(F.col("source_file") == newest[n - 1] if n <= len(newest) else F.lit(False))
+        target = f"{run_dir(spark, 'rent_listings')}/merge-{n}"
+        tables.append(R.merge_scrapes(R.clean_rent_listings(arrived, lexicon), target, stored)
+                      .select(F.lit(n).alias("merge_no"), "*"))
+        stored = target
+    return tables[0].unionByName(tables[1])
+
+
 def affordability_index(spark, root):
     return R.affordability_index(_usable(_t(spark, root)))
 
@@ -318,6 +347,18 @@ def zone_report(spark, root):
     return S.zone_report(_normalised(t)[1], t.zones, S.scenario_weights(t.weight_sets, "baseline"))
 
 
+def zone_report_csv(spark, root):
+    """The zone report as one CSV file for download; returns the bytes of the file."""
+    return write_report(zone_report(spark, root), f"{run_dir(spark, 'zone_report')}/csv", ["category", "rank"])
+
+
+def recommend_for_requests(spark, root, requests: DataFrame):
+    """The best zones for each request: (request_id, category, scenario_id, max_rent, k)."""
+    t = _t(spark, root)
+    feats, n, _ = _normalised(t)
+    return S.recommend_for_requests(requests, feats, n, t.weight_sets)
+
+
 def rank_locations(spark, root):
     t = _t(spark, root)
     feats, n, _ = _normalised(t)
@@ -382,12 +423,6 @@ def duplicate_poi_across_sources(spark, root):
                             D.directory_branches(t.directory_raw, Gazetteer.from_zones(t.zones)))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
-           and n not in ("Lexicon", "Gazetteer", "ZoneIndex", "Tables", "configure", "DataFrame",
-                         "SparkSession", "F", "zone_named_in_text", "run_dir", "materialize",
-                         "export_workbooks")]
-
-
 # ---- publishing: jobs that write their results ---------------------------
 
 def publish_extracts(spark, root, out):
@@ -395,26 +430,28 @@ def publish_extracts(spark, root, out):
 
     Returns the row count of each file, observed during the write.
     """
-    from siteselect.sources.files import write_csv_bom
     return {"cafes": write_csv_bom(extract_cafes(spark, root), f"{out}/cafes"),
             "gyms": write_csv_bom(extract_gyms(spark, root), f"{out}/gyms")}
 
 
+def publish_places(spark, root, out, requests=GUIDE_REQUESTS):
+    """Write the places of each request as one CSV file with a byte-order mark; return their row counts."""
+    places = materialize(extract_places_by_tags(spark, root, requests))
+    return {r: write_csv_bom(places.where(F.col("request") == r).drop("request"), f"{out}/{r}") for r in requests}
+
+
 def publish_clean_rent(spark, root, lake):
     """Write cleaned rent listings to the processed layer, one partition per source file.
 
     A rerun over some source files replaces only those partitions. The null
     profile of the priced rows is returned for inspection.
     """
-    from siteselect.sources.files import write_lake
     path = write_lake(clean_rent_listings(spark, root), lake, "processed/rent", ["source_file"])
     return path, rent_null_profile(spark, root)
 
 
 def publish_place_feed(spark, root, lake):
     """Write parsed place records to the raw layer and invalid payloads to quarantine."""
-    from siteselect.sources.feed import parse_places
-    from siteselect.sources.files import write_lake
     records, bad = parse_places(_t(spark, root).feed_messages)
     day = F.to_date("broker_ts").alias("day")
     write_lake(records.withColumn("day", day), lake, "raw/places", ["day"])
@@ -424,7 +461,6 @@ def publish_place_feed(spark, root, lake):
 
 def publish_rankings(spark, root, out):
     """Write the ranking table (Parquet) and the zone report (CSV with a byte-order mark)."""
-    from siteselect.sources.files import write_csv_bom
     rank_locations(spark, root).write.mode("overwrite").parquet(f"{out}/rankings")
     rows = write_csv_bom(zone_report(spark, root), f"{out}/zone_report", single_file=False)
     return f"{out}/rankings", rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteselect.functions.text import WS, first_number, parse_rent
@@ -61,24 +61,58 @@ def untranslated_terms(rent_raw: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.sum("n").cast("bigint").alias("occurrences"), F.count("*").alias("rows"))
 
 
-def current_listings(clean: DataFrame) -> DataFrame:
-    """One current row per advert from cleaned scrapes.
+def listing_state(clean: DataFrame) -> DataFrame:
+    """What has been seen of each advert: its latest scrape, first and last time, number of scrapes.
 
-    The current row is the latest scrape (ties: greater source_file, then
-    greater row_no). scrapes counts distinct (source_file, row_no) pairs, so a
-    row exported twice counts once. Copies are collapsed by their file
-    position first, then adverts are aggregated; both steps reduce map-side.
+    The latest scrape is ``r`` (ties: greater source_file, then greater row_no). A row exported
+    twice counts once: copies are collapsed by their file position first, then adverts are
+    aggregated; both steps reduce map-side.
     """
     order = F.struct("scraped_at", "source_file", "row_no")
     rec = F.struct(order.alias("o"), "rent_egp", "location", "area", "property_type", "url")
     per_scrape = clean.groupBy("ad_id", "source_file", "row_no").agg(
-        F.max(rec).alias("r"), F.min("scraped_at").alias("first"),
-        F.max("scraped_at").alias("last"))
-    return (per_scrape.groupBy("ad_id")
-            .agg(F.max("r").alias("r"), F.min("first").alias("first_seen"),
-                 F.max("last").alias("last_seen"), F.count("*").alias("scrapes"))
-            .select("ad_id", "r.rent_egp", "r.location", "r.area", "r.property_type", "r.url",
-                    "first_seen", "last_seen", "scrapes"))
+        F.max(rec).alias("r"), F.min("scraped_at").alias("first_seen"),
+        F.max("scraped_at").alias("last_seen")).withColumn("scrapes", F.lit(1).cast("long"))
+    return _combined(per_scrape)
+
+
+def _combined(states: DataFrame) -> DataFrame:
+    return states.groupBy("ad_id").agg(
+        F.max("r").alias("r"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"), F.sum("scrapes").alias("scrapes"))
+
+
+def shown_listings(state: DataFrame) -> DataFrame:
+    """The current listing of each advert in ``state``."""
+    return state.select("ad_id", "r.rent_egp", "r.location", "r.area", "r.property_type", "r.url",
+                        "first_seen", "last_seen", "scrapes")
+
+
+def current_listings(clean: DataFrame) -> DataFrame:
+    """One current row per advert from cleaned scrapes."""
+    return shown_listings(listing_state(clean))
+
+
+def merge_scrapes(clean: DataFrame, target: str, previous: str | None = None) -> DataFrame:
+    """Merge cleaned scrape files into the listings stored in ``previous``; store them in ``target``.
+
+    Only the stored table and ``clean`` are read. The stored table knows its source files, so a
+    file that was merged before changes nothing, and files may arrive in any order. ``previous``
+    stays as it is: a merge that fails can simply run again, with a new ``target``.
+    """
+    spark = clean.sparkSession
+    files = clean.select("source_file").distinct()
+    if previous:
+        merged = spark.read.parquet(f"{previous}/files")
+        known = merged.withColumnRenamed("source_file", "known")
+        clean = clean.join(known, F.col("source_file").eqNullSafe(F.col("known")), "left_anti")
+        files = files.union(merged).distinct()
+    state = listing_state(clean)
+    if previous:
+        state = _combined(state.unionByName(spark.read.parquet(f"{previous}/listings")))
+    state.write.parquet(f"{target}/listings")
+    files.write.parquet(f"{target}/files")
+    return shown_listings(spark.read.parquet(f"{target}/listings"))
 
 
 def usable_listings(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -97,6 +131,23 @@ def rent_per_sqm(usable: DataFrame) -> DataFrame:
                         count="listings")
 
 
+def rent_trend(usable: DataFrame) -> DataFrame:
+    """Median rent per m² per zone and calendar month, and its ratio to the month before.
+
+    The ratio is null where the month before has no listing or a median of 0. Listings without a
+    date form a month of their own, which is null.
+    """
+    monthly = exact_median(usable.withColumn("month", F.trunc("scraped_at", "month")), ["zone_id", "month"],
+                           "rent_per_sqm", out="median_rent_per_sqm", count="listings")
+    by_month = Window.partitionBy("zone_id").orderBy("month")
+    before = F.when(F.lag("month").over(by_month) == F.add_months("month", -1),
+                    F.lag("median_rent_per_sqm").over(by_month))
+    return (monthly.withColumn("_before", before)
+            .select("zone_id", "month", "listings", "median_rent_per_sqm",
+                    F.when(F.col("_before") != 0, F.col("median_rent_per_sqm") / F.col("_before"))
+                    .alias("ratio_to_previous")))
+
+
 def city_median_rent_per_sqm(usable: DataFrame) -> DataFrame:
     """One row, ``city_median``: the median rent per m² over all usable listings."""
     return global_exact_median(usable, "rent_per_sqm", out="city_median")

@@ -120,6 +120,27 @@ def recommend_zones(features: DataFrame, normalised: DataFrame, weights: list[Co
                          reason.alias("reason"))
 
 
+def recommend_for_requests(requests: DataFrame, features: DataFrame, normalised: DataFrame,
+                           weight_sets: DataFrame) -> DataFrame:
+    """The best zones for each request, a row of (request_id, category, scenario_id, max_rent, k).
+
+    A zone qualifies if its rent cost is at most ``max_rent``. For each category and scenario the
+    zones are sorted once; a request then takes the first ``k`` that qualify, so requests, however
+    many, are neither shuffled nor multiplied by the zones.
+    """
+    ws = weight_sets.select("scenario_id", *[f"w{i}" for i in range(1, 6)])
+    best = (_scenario_scores(normalised, ws)
+            .join(features.select("zone_id", "category", "rent_cost"), ["zone_id", "category"])
+            .groupBy("category", "scenario_id")
+            .agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "zone_id", "rent_cost")))
+                 .alias("zones")))
+    fit = F.slice(F.filter("zones", lambda z: z["rent_cost"] <= F.col("max_rent")), 1, F.col("k"))
+    return (requests.join(best, ["category", "scenario_id"])
+            .select("request_id", "category", "scenario_id", F.posexplode(fit).alias("at", "z"))
+            .select("request_id", (F.col("at") + 1).alias("rank"), "category", "scenario_id", "z.zone_id",
+                    (-F.col("z.cost")).alias("score")))
+
+
 def zone_report(normalised: DataFrame, zones: DataFrame, weights: list[Column]) -> DataFrame:
     """Rank, score and each indicator's signed contribution per zone and category."""
     t = terms(weights)
