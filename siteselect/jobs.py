@@ -23,10 +23,10 @@ from siteselect.plans import rent as R
 from siteselect.plans import scoring as S
 from siteselect.operators.names import zone_named_in_text
 from siteselect.session import configure, materialize, run_dir
-from siteselect.sources.feed import parse_places
-from siteselect.sources.files import write_csv_bom, write_lake, write_report
+from siteselect.sources.feed import parse_places, parse_rents
+from siteselect.sources.files import read_csv_text, write_csv_bom, write_lake, write_report
 from siteselect.sources.workbooks import export_workbooks
-from siteselect.sources.tables import Tables
+from siteselect.sources.tables import SCHEMAS, Tables
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -201,6 +201,15 @@ def clean_page_listings(spark, root):
                                  Lexicon.from_table(t.place_lexicon))
 
 
+def unify_rent_sources(spark, root):
+    """The newest priced observation of each advert in workbooks, result pages and feed messages."""
+    t = _t(spark, root)
+    lexicon = Lexicon.from_table(t.place_lexicon)
+    paged = R.clean_page_listings(R.extract_listing_pages(t.listing_pages, "fetched_at"), lexicon, "fetched_at")
+    return R.unify_rent_sources(R.clean_rent_listings(t.rent_raw, lexicon), paged,
+                                R.clean_feed_listings(parse_rents(t.feed_messages)[0], lexicon))
+
+
 def export_rent_workbooks(spark, root):
     """Cleaned rent listings written as workbooks per district of their zone.
 
@@ -281,6 +290,12 @@ def competitor_density(spark, root):
     return I.competitor_density(t.zones, _map_pois(t, index), density)
 
 
+def service_gaps(spark, root):
+    """People in each zone without a business of a category within 500 m."""
+    t = _t(spark, root)
+    return I.service_gaps(materialize(_pixel_pop(t)), _map_pois(t))
+
+
 def validate_zone_geometry(spark, root):
     return I.validate_zone_geometry(_t(spark, root).zones)
 
@@ -382,6 +397,12 @@ def predict_potential(spark, root):
     return L.predict_potential(_normalised(t)[1], t.zone_outcomes)
 
 
+def validate_potential_model(spark, root):
+    """Quality of the high-potential model in each district when fitted to the other districts."""
+    t = _t(spark, root)
+    return L.validate_potential(_normalised(t)[1], t.zone_outcomes, t.zones)
+
+
 # ---- directory -------------------------------------------------------------
 
 def normalize_directory(spark, root):
@@ -450,6 +471,22 @@ def publish_clean_rent(spark, root, lake):
     return path, rent_null_profile(spark, root)
 
 
+def publish_directory(spark, paths, lake):
+    """Append scraped CSV batches to the cleaned directory table, one partition per file.
+
+    A batch that arrives again replaces its own rows only.
+    """
+    configure(spark)
+    return write_lake(D.normalize_directory(D.read_batches(spark, paths)), lake, "processed/directory", ["source_file"])
+
+
+def publish_census(spark, path, lake):
+    """Clean the hand-typed census CSV and write it to the processed layer."""
+    configure(spark)
+    raw = read_csv_text(spark, path, SCHEMAS["census_raw"].names)
+    return write_lake(C.census_clean(raw), lake, "processed/census", ["district"])
+
+
 def publish_place_feed(spark, root, lake):
     """Write parsed place records to the raw layer and invalid payloads to quarantine."""
     records, bad = parse_places(_t(spark, root).feed_messages)

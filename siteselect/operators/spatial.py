@@ -100,6 +100,39 @@ def _band_width(band: Column, dlat: float) -> Column:
     return F.lit(dlat) / F.cos(F.radians(phi))
 
 
+def _own_cell(points: DataFrame, dlat: float) -> DataFrame:
+    """Add the latitude band ``_cy`` and the cell ``_cx`` in it that a point lies in."""
+    return (points.withColumn("_cy", F.floor(F.col("lat") / dlat))
+            .withColumn("_cx", F.floor(F.col("lon") / _band_width(F.col("_cy"), dlat))))
+
+
+def _reached_cells(points: DataFrame, dlat: float) -> DataFrame:
+    """Repeat each point for every cell (``_cy``, ``_cx``) that may hold a partner within the radius."""
+    band = F.floor(F.col("lat") / dlat)
+    # Reach in longitude: the radius at the most pole-ward latitude a partner can have,
+    # widened a little because a great circle is shorter than its parallel.
+    far = F.least(F.greatest(F.abs((band - 1) * dlat), F.abs((band + 2) * dlat)), F.lit(89.0))
+    reach = F.lit(1.05 * dlat) / F.cos(F.radians(far))
+    width = _band_width(F.col("_cy"), dlat)
+    return (points.withColumn("_cy", F.explode(F.sequence(band - 1, band + 1)))
+            .withColumn("_cx", F.explode(F.sequence(F.floor((F.col("lon") - reach) / width),
+                                                    F.floor((F.col("lon") + reach) / width)))))
+
+
+def without_site_near(points: DataFrame, sites: DataFrame, key: str, radius_m: float) -> DataFrame:
+    """The ``points`` that have no site of the same ``key`` within ``radius_m``.
+
+    Both sides have ``key``, ``lon`` and ``lat``. A point looks up its one cell, and its search ends
+    at the first site in reach, so crowded cells make no pairs.
+    """
+    dlat = _lat_cell_deg(radius_m)
+    reached = _reached_cells(sites.select(key, "lon", "lat").distinct(), dlat).alias("s")
+    own = _own_cell(points, dlat).alias("p")
+    same_cell = [F.col(f"p.{c}") == F.col(f"s.{c}") for c in (key, "_cy", "_cx")]
+    near = haversine_m(F.col("p.lon"), F.col("p.lat"), F.col("s.lon"), F.col("s.lat")) <= radius_m
+    return own.join(reached, [*same_cell, near], "left_anti").select(*points.columns)
+
+
 def neighbour_counts(sites: DataFrame, key: str, radius_m: float) -> DataFrame:
     """For every site, the number of other sites of the same ``key`` within ``radius_m``.
 
@@ -114,24 +147,11 @@ def neighbour_counts(sites: DataFrame, key: str, radius_m: float) -> DataFrame:
     """
     dlat = _lat_cell_deg(radius_m)
     pts = (sites.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-           .groupBy(key, "lon", "lat").agg(F.count("*").alias("w"))
-           .withColumn("_by", F.floor(F.col("lat") / dlat)))
-    # Reach in longitude: the radius at the most pole-ward latitude a partner can have,
-    # widened a little because a great circle is shorter than its parallel.
-    far = F.least(F.greatest(F.abs((F.col("_by") - 1) * dlat), F.abs((F.col("_by") + 2) * dlat)),
-                  F.lit(89.0))
-    pts = pts.withColumn("_reach", F.lit(1.05 * dlat) / F.cos(F.radians(far)))
-    indexed = pts.select(
+           .groupBy(key, "lon", "lat").agg(F.count("*").alias("w")))
+    indexed = _own_cell(pts, dlat).select(
         F.col(key).alias("_k"), F.col("lon").alias("_lon2"), F.col("lat").alias("_lat2"),
-        F.col("w").alias("_w2"), F.col("_by").alias("_cy"),
-        F.floor(F.col("lon") / _band_width(F.col("_by"), dlat)).alias("_cx"))
-    probe = (pts
-             .withColumn("_cy", F.explode(F.sequence(F.col("_by") - 1, F.col("_by") + 1)))
-             .withColumn("_bw", _band_width(F.col("_cy"), dlat))
-             .withColumn("_cx", F.explode(F.sequence(
-                 F.floor((F.col("lon") - F.col("_reach")) / F.col("_bw")),
-                 F.floor((F.col("lon") + F.col("_reach")) / F.col("_bw")))))
-             .select(F.col(key).alias("_k"), "lon", "lat", "_cy", "_cx"))
+        F.col("w").alias("_w2"), "_cy", "_cx")
+    probe = _reached_cells(pts, dlat).select(F.col(key).alias("_k"), "lon", "lat", "_cy", "_cx")
     pairs = probe.join(indexed, ["_k", "_cy", "_cx"])
     near = pairs.where(haversine_m(F.col("lon"), F.col("lat"), F.col("_lon2"), F.col("_lat2"))
                        <= radius_m)

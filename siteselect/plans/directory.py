@@ -3,12 +3,14 @@ and cross-source duplicate detection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import haversine_m
 from siteselect.functions.text import single_spaces, name_key, normalize_phone, strip_text
 from siteselect.operators.names import Gazetteer
+from siteselect.sources.files import read_csv_text
+from siteselect.sources.tables import SCHEMAS
 
 CLEAN_COLUMNS = ("name", "address", "phone", "phone_kind", "source_file", "web_scraper_start_url")
 
@@ -23,6 +25,12 @@ def normalize_directory(raw: DataFrame) -> DataFrame:
         "source_file", "web_scraper_start_url")
 
 
+def read_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Scraped CSV batches appended to each other, each row with the name of its file."""
+    columns = [f.name for f in SCHEMAS["directory_raw"] if f.name != "source_file"]
+    return read_csv_text(spark, paths, columns).select("*", F.col("_metadata.file_name").alias("source_file"))
+
+
 def split_chain_branch(name: str) -> tuple[F.Column, F.Column]:
     """Chain and branch from 'Chain - Branch' in column ``name``; both null without ' - '."""
     has = F.instr(F.col(name), " - ") > 0

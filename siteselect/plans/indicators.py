@@ -1,8 +1,7 @@
 """Per-zone indicators: night light, road access, competition, and the assembled feature table.
 
 Tables keyed by zone have at most one row per zone. The zone table is a
-small dimension whose size the zone index measures, so these per-zone
-results are broadcast into joins with the large point tables.
+small dimension; Spark broadcasts these per-zone results where their size allows it.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import EARTH_RADIUS_M, KM_PER_DEGREE, centroid_sql, haversine_m, shoelace_area_sql
-from siteselect.operators.spatial import ZoneIndex
+from siteselect.operators.spatial import ZoneIndex, without_site_near
 from siteselect.plans.features import CATEGORIES
 
 
@@ -76,13 +75,32 @@ def competitor_density(zones: DataFrame, pois: DataFrame, density: DataFrame,
     b = F.coalesce("businesses", F.lit(0)).cast("bigint")
     return (zone_categories(zones, categories)
             .join(counts, ["zone_id", "category"], "left")
-            .join(F.broadcast(pop), "zone_id", "left")
+            .join(pop, "zone_id", "left")
             .select("zone_id", "category", b.alias("businesses"),
                     (b / F.col("area_km2")).alias("per_km2"),
                     F.when(F.col("population") != 0, b * 10000.0 / F.col("population"))
                     .alias("per_10k_people")))
 
 
+def service_gaps(pixel_population: DataFrame, pois: DataFrame, radius_m: float = 500.0,
+                 categories=CATEGORIES) -> DataFrame:
+    """People per zone and category who have no business of that category within ``radius_m``.
+
+    People live at the centres of the light pixels. A category without any business leaves
+    everybody unserved. ``unserved_share`` is null in a zone without people.
+    """
+    every = F.explode(F.array(*[F.lit(c) for c in categories])).alias("category")
+    pixels = pixel_population.select("zone_id", "lon", "lat", "population", every)
+    unserved = (without_site_near(pixels, pois, "category", radius_m)
+                .groupBy("zone_id", "category").agg(F.sum("population").alias("_u")))
+    totals = pixel_population.groupBy("zone_id").agg(F.sum("population").alias("population"))
+    # The same people added up in another order may differ in the last digit.
+    gap = F.least(F.coalesce("_u", F.lit(0.0)), F.col("population"))
+    return (totals.select("zone_id", "population", every).join(unserved, ["zone_id", "category"], "left")
+            .select("zone_id", "category", "population", gap.alias("unserved"),
+                    F.when(F.col("population") != 0, gap / F.col("population")).alias("unserved_share")))
+
+
 def build_zone_features(zones: DataFrame, density: DataFrame, light: DataFrame,
                         access: DataFrame, zone_rent: DataFrame, city_median: DataFrame,
                         pois: DataFrame, categories=CATEGORIES) -> DataFrame:

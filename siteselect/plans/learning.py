@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import KM_PER_DEGREE
 from siteselect.plans.features import CATEGORIES
 from siteselect.plans.scoring import NORMALISED, score_expr, with_rank
+from siteselect.session import materialize
 
 WEIGHT_TERMS = ("intercept", "w1", "w2", "w3", "w4", "w5")
 
@@ -56,27 +58,66 @@ def score_with_learned_weights(normalised: DataFrame, weights: DataFrame) -> Dat
                                              F.col("rank").cast("int"))
 
 
-def predict_potential(normalised: DataFrame, outcomes: DataFrame,
-                      categories=CATEGORIES, l2: float = 0.005) -> DataFrame:
-    """Probability that a zone is high-potential for a category.
+def _potential_margin(labelled: DataFrame, categories, l2: float) -> Column:
+    """Fit the high-potential model to ``labelled`` rows; return the log-odds as a column expression.
 
     Logistic regression on the five normalised indicators and one indicator
     column per category, with an unpenalised intercept. MLlib's objective is
     mean log-loss + regParam · ½‖w‖², so ``l2``·‖w‖² is regParam = 2·l2.
     """
-    cat_cols = [F.when(F.col("category") == c, 1.0).otherwise(0.0).alias(f"c_{c}") for c in categories]
-    feats = [*NORMALISED, *[f"c_{c}" for c in categories]]
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    labelled = training_rows(normalised, outcomes).select(
-        "zone_id", "category", *NORMALISED, *cat_cols,
-        F.col("high_potential").cast("double").alias("label"))
+    terms = [F.col(c) for c in NORMALISED] + [F.when(F.col("category") == c, 1.0).otherwise(0.0) for c in categories]
+    names = [f"x{i}" for i in range(len(terms))]
+    data = labelled.select(*[t.alias(n) for t, n in zip(terms, names)],
+                           F.col("high_potential").cast("double").alias("label"))
     lr = LogisticRegression(regParam=2 * l2, elasticNetParam=0.0, fitIntercept=True,
                             standardization=False, maxIter=500, tol=1e-12, family="binomial")
-    model = lr.fit(assembler.transform(labelled))
-    weights = [float(w) for w in model.coefficients]
-    terms = [F.col(c) * w for c, w in zip(NORMALISED, weights)]
-    terms += [c * w for c, w in zip(cat_cols, weights[len(NORMALISED):])]
-    margin = sum(terms, F.lit(float(model.intercept)))
+    model = lr.fit(VectorAssembler(inputCols=names, outputCol="features").transform(data))
+    return sum((t * float(w) for t, w in zip(terms, model.coefficients)), F.lit(float(model.intercept)))
+
+
+def validate_potential(normalised: DataFrame, outcomes: DataFrame, zones: DataFrame,
+                       categories=CATEGORIES, l2: float = 0.005) -> DataFrame:
+    """How well the high-potential model does in each district when fitted to all others.
+
+    One row per district with labelled rows: log-loss, the log-loss of always giving the training
+    rows' share of positives, and the area under the ROC curve (equal probabilities count half).
+    The three are null where the other districts lack one of the labels. There is one fit per
+    district, on rows of zones and categories, so the fits stay small.
+    """
+    rows = materialize(training_rows(normalised, outcomes).join(zones.select("zone_id", "district"), "zone_id"))
+    label = F.col("high_potential")
+    counts = {r["district"]: (r["n"], r["p"]) for r in
+              rows.groupBy("district").agg(F.count("*").alias("n"), F.sum(label).alias("p")).collect()}
+    total, positive = (sum(c[i] for c in counts.values()) for i in (0, 1))
+    scored = []
+    for district, (n, p) in counts.items():
+        share = (positive - p) / (total - n) if total > n else 0.0
+        known = 0 < share < 1
+        margin = (_potential_margin(rows.where(F.col("district") != district), categories, l2)
+                  if known else F.lit(None).cast("double"))
+        scored.append(rows.where(F.col("district") == district).select(
+            "district", label.alias("y"), margin.alias("m"), F.lit(share if known else None).cast("double").alias("s")))
+    if not scored:
+        return normalised.sparkSession.createDataFrame(
+            [], "district string, test_rows long, positives long, log_loss double, base_log_loss double, auc double")
+    of_label = F.when(F.col("y") == 1, F.col("s")).otherwise(1 - F.col("s"))
+    levels = reduce(DataFrame.unionByName, scored).groupBy("district", "m").agg(
+        F.count("*").alias("n"), F.sum("y").alias("p"), F.sum(-F.log(of_label)).alias("base"),
+        F.sum(F.log1p(F.exp(F.when(F.col("y") == 1, -F.col("m")).otherwise(F.col("m"))))).alias("loss"))
+    below = Window.partitionBy("district").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    negatives = F.col("n") - F.col("p")
+    wins = F.col("p") * (F.coalesce(F.sum(negatives).over(below), F.lit(0)) + negatives / 2)
+    pairs = F.sum("p") * F.sum(negatives)
+    return (levels.withColumn("wins", F.when(F.col("m").isNotNull(), wins)).groupBy("district")
+            .agg(F.sum("n").alias("test_rows"), F.sum("p").cast("long").alias("positives"),
+                 (F.sum("loss") / F.sum("n")).alias("log_loss"), (F.sum("base") / F.sum("n")).alias("base_log_loss"),
+                 F.when(pairs > 0, F.sum("wins") / pairs).alias("auc")))
+
+
+def predict_potential(normalised: DataFrame, outcomes: DataFrame,
+                      categories=CATEGORIES, l2: float = 0.005) -> DataFrame:
+    """Probability that a zone is high-potential for a category."""
+    margin = _potential_margin(training_rows(normalised, outcomes), categories, l2)
     labels = outcomes.dropDuplicates(["zone_id", "category", "period"]).select(
         "zone_id", "category", F.col("high_potential").cast("int").alias("label"))
     return (normalised.select("zone_id", "category", (1 / (1 + F.exp(-margin))).alias("probability"))

@@ -179,10 +179,10 @@ def _inner(block: str, open_tag: str, close_tag: str) -> F.Column:
     return F.regexp_extract(F.col(block), f"(?s){open_tag}(.*?){close_tag}", 1)
 
 
-def extract_listing_pages(pages: DataFrame) -> DataFrame:
-    """One row per advert on stored result pages, with raw field texts."""
+def extract_listing_pages(pages: DataFrame, *keep: str) -> DataFrame:
+    """One row per advert on stored result pages, with raw field texts and the page columns ``keep``."""
     items = pages.select(
-        "page_id",
+        "page_id", *keep,
         F.when(F.expr("try_parse_url(url, 'QUERY', 'page')").isNull(), F.lit(1))
         .otherwise(F.expr("try_parse_url(url, 'QUERY', 'page')").try_cast("int"))
         .alias("page_number"),
@@ -196,15 +196,48 @@ def extract_listing_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("b").contains("<a "), _inner("b", "<a [^>]*>", "</a>")).alias("title"),
         F.when(F.col("b").contains(price), _inner("b", price, "</span>")).alias("price_text"),
         _inner("b", '<span class="loc">', "</span>").alias("location_text"),
-        _inner("b", '<span class="area">', "</span>").alias("area_text"))
+        _inner("b", '<span class="area">', "</span>").alias("area_text"), *keep)
 
 
-def clean_page_listings(adverts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Priced adverts from result pages with numeric rent and English location."""
+def clean_page_listings(adverts: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
+    """Priced adverts from result pages with numeric rent, English location and the columns ``keep``."""
     return (adverts.withColumn("rent_egp", parse_rent("price_text"))
             .where(F.col("rent_egp").isNotNull())
             .select("page_id", "position", "ad_id", "rent_egp",
-                    lexicon.translate("location_text").alias("location_en"), "area_text"))
+                    lexicon.translate("location_text").alias("location_en"), "area_text", *keep))
+
+
+def clean_feed_listings(records: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Priced adverts from parsed rent messages with numeric rent and English location."""
+    return (records.withColumn("rent_egp", parse_rent("rent"))
+            .where(F.col("rent_egp").isNotNull())
+            .select("kafka_partition", "kafka_offset", "broker_ts", "ad_id", "rent_egp",
+                    lexicon.translate("location").alias("location_en"), "area", "property_type", "posted_at"))
+
+
+def unify_rent_sources(scraped: DataFrame, paged: DataFrame, messages: DataFrame) -> DataFrame:
+    """The newest priced observation of each advert over workbooks, result pages and messages.
+
+    The inputs are cleaned listings; ``paged`` also has ``fetched_at``. An observation without a
+    time is the oldest. Ties go to workbooks, then pages, then messages, and within one source to
+    the last position in it. ``sources`` counts the sources that know the advert.
+    """
+    def seen(df, source, rank, time, place, location, area):
+        name, major, minor = place
+        order = F.struct(F.col(time).alias("seen_at"), F.lit(rank).alias("rank"), name.alias("file"),
+                         major.cast("long").alias("major"), F.col(minor).cast("long").alias("minor"))
+        return df.select("ad_id", F.struct(order.alias("o"), F.lit(source).alias("source"), "rent_egp",
+                                           F.col(location).alias("location"), F.col(area).alias("area")).alias("r"))
+
+    no_file = F.lit("")
+    observed = (seen(scraped, "workbook", 3, "scraped_at", (F.col("source_file"), F.lit(0), "row_no"), "location", "area")
+                .unionByName(seen(paged, "page", 2, "fetched_at", (no_file, F.col("page_id"), "position"),
+                                  "location_en", "area_text"))
+                .unionByName(seen(messages, "feed", 1, "posted_at", (no_file, F.col("kafka_partition"), "kafka_offset"),
+                                  "location_en", "area")))
+    known = [F.max(F.when(F.col("r.source") == s, 1).otherwise(0)) for s in ("workbook", "page", "feed")]
+    return (observed.groupBy("ad_id").agg(F.max("r").alias("r"), sum(known[1:], known[0]).cast("int").alias("sources"))
+            .select("ad_id", "r.source", "r.o.seen_at", "r.rent_egp", "r.location", "r.area", "sources"))
 
 
 # Reference SQL (DuckDB, tables as views) for rent_null_profile.

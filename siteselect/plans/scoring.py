@@ -150,7 +150,7 @@ def zone_report(normalised: DataFrame, zones: DataFrame, weights: list[Column])
     s = s.withColumn("score", F.col("pop_term") + F.col("light_term") + F.col("access_term")
                      + F.col("rent_term") + F.col("competitor_term"))
     s = with_rank(s, ["category"])
-    return (s.join(F.broadcast(zones.select("zone_id", "zone_name", "district")), "zone_id")
+    return (s.join(zones.select("zone_id", "zone_name", "district"), "zone_id")
             .select("category", "zone_id", "zone_name", "district", F.col("rank").cast("int"),
                     "score", "pop_term", "light_term", "access_term", "rent_term",
                     "competitor_term"))
@@ -160,6 +160,6 @@ def rank_locations(scores: DataFrame, features: DataFrame, zones: DataFrame, k:
     """The ``k`` best zones per category, with name and the rent-imputed flag."""
     r = with_rank(scores, ["category"]).where(F.col("rank") <= k)
     return (r.join(features.select("zone_id", "category", "rent_imputed"), ["zone_id", "category"])
-            .join(F.broadcast(zones.select("zone_id", "zone_name")), "zone_id")
+            .join(zones.select("zone_id", "zone_name"), "zone_id")
             .select("category", F.col("rank").cast("int"), "zone_id", "zone_name", "score",
                     "rent_imputed"))

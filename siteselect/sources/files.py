@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 BOM = "\ufeff"
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str]) -> DataFrame:
     """Read CSV files with a header under an all-text schema.
 
     Nothing is inferred; quoted fields may hold commas and quotes; a UTF-8

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siteselect.operators.lexicon import Lexicon
 from siteselect.operators.spatial import ZoneIndex
-from siteselect.functions.text import parse_rent
+from siteselect.plans.rent import clean_feed_listings
 from siteselect.sources.feed import latest_place_state, parse_places, parse_rents
 
 PLACE_STATE_COLUMNS = ("place_id", "name", "category", "lat", "lng", "rating",
@@ -61,12 +61,7 @@ def rent_ingest(stream: DataFrame, lexicon: Lexicon, sink: str, quarantine: str,
     """Parse rent messages, apply the rent cleaning and append priced adverts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         records, bad = parse_rents(batch)
-        cleaned = (records.withColumn("rent_egp", parse_rent("rent"))
-                   .where(F.col("rent_egp").isNotNull())
-                   .select("kafka_partition", "kafka_offset", "broker_ts", "ad_id", "rent_egp",
-                           lexicon.translate("location").alias("location_en"), "area",
-                           "property_type", "posted_at"))
-        write_batch(cleaned, sink, batch_id)
+        write_batch(clean_feed_listings(records, lexicon), sink, batch_id)
         write_batch(bad, quarantine, batch_id)
     return _start(stream, handle, checkpoint, "rent_ingest", available_now)
 
