@@ -5,8 +5,8 @@ word can come about by any of its segmentations into pieces, and the forward rec
 them in log space. So words never seen in training get the probability of their parts.
 
 The pieces are those of an existing vocabulary. Its scores give the first weights, and
-expectation-maximisation fits them to the words of the training documents: a few rounds on frequent
-words, then one over all distinct words that occur twice or more. A word that training has seen is a segmentation of its own,
+expectation-maximisation fits them to the training documents: every round goes over all distinct
+words, however rare or long. A word that training has seen is a segmentation of its own,
 weighted by its discounted count; what the discount sets free goes to the subword lattice.
 
 A corpus mixes languages, so counts are kept for each class of documents (their language), and a
@@ -23,7 +23,9 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -41,6 +43,8 @@ LONGEST = 64
 # Words a task counts before it hands them on.
 COUNTED = 500_000
 WORDS_A_TASK = 100_000
+# Characters whose segmentations are summed at once.
+BLOCK = 1 << 17
 # Taken off every count for words not seen yet, and the most classes with counts of their own.
 DISCOUNT = 0.7
 CLASSES = 15
@@ -118,25 +122,24 @@ class Lattice:
         return math.log(total[size]) if total[size] > 1e-290 else self.forward(self.edges(text), size)
 
     def expected(self, words: Iterable[bytes]) -> Counter:
-        """How often each piece is used for distinct words, over all segmentations; '' counts bytes.
-
-        Runs of over 60 bytes are left out: they are no words and say nothing about them.
-        """
-        used: Counter = Counter()
+        """How often each piece is used for distinct words, over all segmentations; '' counts bytes."""
+        names = [*self.pieces, ""]
+        found = ahocorasick.Automaton()
+        for i, piece in enumerate(self.pieces):
+            found.add_word(piece, i)
+        found.make_automaton()
+        lengths = np.array([*map(len, self.pieces), 1])
+        logs = np.array([*self.pieces.values(), self.byte])
+        used, block, held = np.zeros(len(names)), [], 0
         for word in words:
-            if len(word) > 60:
-                continue
-            text = SPACE + word.decode("utf-8", "replace")
-            edges, size = self.edges(text), len(text)
-            before, after = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-            for i, j, _, weight in edges:
-                before[j] += before[i] * weight
-            every = before[size] or 1.0
-            for i, j, piece, weight in reversed(edges):
-                path = weight * after[j]
-                after[i] += path
-                used[piece] += before[i] * path / every
-        return used
+            block.append(SPACE + word.decode("utf-8", "replace"))
+            held += len(block[-1])
+            if held > BLOCK:
+                used += _piece_use(block, found, lengths, logs)
+                block, held = [], 0
+        if block:
+            used += _piece_use(block, found, lengths, logs)
+        return Counter({names[i]: float(used[i]) for i in np.flatnonzero(used)})
 
     def refit(self, used: dict[str, float]) -> Lattice:
         """The model with weights in proportion to use; unused pieces keep a small share."""
@@ -145,6 +148,46 @@ class Lattice:
         return Lattice({p: math.log((used.get(p, 0.0) + 0.01) / total) for p in self.pieces}, math.log(in_bytes / 256 / total))
 
 
+def _piece_use(texts: list[str], found: ahocorasick.Automaton, lengths: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Expected uses of each piece in all segmentations of ``texts``; the last entry counts bytes.
+
+    The forward and backward recursions take one step for each position, for all texts at once. They
+    stay in logarithms, so no text is too long.
+    """
+    sizes, joined = np.array([len(t) for t in texts]), "".join(texts)
+    first, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
+    last, piece = np.fromiter(chain.from_iterable(found.iter(joined)), np.int64).reshape(-1, 2).T
+    # Characters without a piece of their own are written in bytes.
+    bare = np.ones(len(joined), bool)
+    bare[last[lengths[piece] == 1]] = False
+    bare = np.flatnonzero(bare)
+    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")[bare]
+    weight = np.concatenate([logs[piece], logs[-1] * (1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
+    last, piece = np.concatenate([last, bare]), np.concatenate([piece, np.full(len(bare), len(logs) - 1)])
+    start = last + 1 - lengths[piece]
+    inside = start >= first[text[last]]  # not across two texts
+    last, piece, start, weight = last[inside], piece[inside], start[inside], weight[inside]
+    # A text has one node more than characters.
+    at = text[last]
+    a, b, begin = start + at, last + 1 + at, start - first[at]
+    end = begin + lengths[piece]
+    before, after = np.full(len(joined) + len(texts), -np.inf), np.full(len(joined) + len(texts), -np.inf)
+    heads = first + np.arange(len(texts))
+    before[heads] = after[heads + sizes] = 0.0
+    # Pieces that start at one place end at different ones, and the other way round.
+    for edges in _by_position(begin):
+        before[b[edges]] = np.logaddexp(before[b[edges]], before[a[edges]] + weight[edges])
+    for edges in reversed(_by_position(end)):
+        after[a[edges]] = np.logaddexp(after[a[edges]], after[b[edges]] + weight[edges])
+    return np.bincount(piece, np.exp(before[a] + weight + after[b] - before[heads + sizes][at]), len(logs))
+
+
+def _by_position(position: np.ndarray) -> list[np.ndarray]:
+    """The indices of equal positions, in rising order of position."""
+    small = position.astype(np.uint16) if position.max() < 1 << 16 else position  # sorts faster
+    return np.split(np.argsort(small, kind="stable"), np.cumsum(np.bincount(position))[:-1])
+
+
 def vocabulary(path: str) -> Lattice:
     """A SentencePiece vocabulary with its own scores as first weights.
 
@@ -233,7 +276,16 @@ def frequent_words(counts: DataFrame) -> pa.Table:
     return counts.where(F.lit(False) if at is None else level >= at).toArrow()
 
 
-def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang", rounds: int = 3) -> DocumentModel:
+def piece_use(words: DataFrame, lattice: Lattice) -> dict[str, float]:
+    """How often each piece is used for the rows of ``word``, over all segmentations."""
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = lattice.expected(word for batch in batches for word in batch["word"].to_pylist())
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(used.keys(), pa.string()), "n": pa.array(used.values(), pa.float64())})
+
+    return {r["piece"]: r["n"] for r in words.mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()}
+
+
+def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang", rounds: int = 4) -> DocumentModel:
     """Count the words of ``docs`` and fit the lattice to them.
 
     The ``CLASSES`` most frequent values of ``class_column`` form classes; all other documents,
@@ -250,19 +302,11 @@ def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang",
     frequent = frequent_words(counts)
     lattice = vocabulary(vocabulary_path)
     if total["v"]:
-        for _ in range(rounds):
-            lattice = lattice.refit(lattice.expected(frequent["word"][:FREQUENT // 5].to_pylist()))
-
-        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            used: Counter = Counter()
-            for batch in batches:
-                used.update(lattice.expected(batch["word"].to_pylist()))
-            yield pa.RecordBatch.from_pydict({"piece": pa.array(used.keys(), pa.string()), "n": pa.array(used.values(), pa.float64())})
-
         # Words are few bytes but take long to work on, so they are dealt out by number.
-        # Words that occur once are left out, since many are slips.
-        used = counts.where("n > 1").select("word").repartition(1 + total["v"] // WORDS_A_TASK).mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
-        lattice = lattice.refit({r["piece"]: r["n"] for r in used})
+        words = counts.select("word").repartition(1 + total["v"] // WORDS_A_TASK).persist()
+        for _ in range(rounds):
+            lattice = lattice.refit(piece_use(words, lattice))
+        words.unpersist()
     n = range(len(classes))
     return DocumentModel(lattice, counts, frequent, texts, [total[f"w{i}"] for i in n], [total[f"v{i}"] for i in n], total["v"])
 

@@ -179,6 +179,21 @@ def test_lattice_sums_all_segmentations(spark, odd, none):
     assert all(r["n_known"] == 0 for r in lattice_lm.score_documents(odd, empty).collect())
 
 
+def test_piece_weights_are_fitted_on_every_distinct_word(spark):
+    from math import isclose, log
+    model = lattice_lm.Lattice({"▁": log(0.1), "a": log(0.2), "b": log(0.1), "ab": log(0.3), "▁a": log(0.1)}, -9.0)
+    # "▁ab" has the segmentations ▁|a|b, ▁|ab and ▁a|b.
+    used, ways = model.expected([b"ab"]), (0.002, 0.03, 0.01)
+    assert all(isclose(used[p], n / sum(ways)) for p, n in {"▁": 0.032, "a": 0.002, "b": 0.012, "ab": 0.03, "▁a": 0.01}.items())
+    long = model.expected([b"ab" * 20_000, "é".encode()])
+    assert isclose(sum(max(len(p), 1) * n for p, n in long.items()), 40_003) and isclose(long[""], 1)
+    # A word weighs the same whether it occurs once or twice.
+    texts = [(i, f"qua{'xyz'[i % 3]}{'uvw' * (i // 3)}", "") for i in range(90)]
+    once, twice = (lattice_lm.learn(spark.createDataFrame(t, DOCS), vocabulary("piece_bpe_32k.model"), class_column="row").lattice for t in (texts, texts * 2))
+    assert all(isclose(w, twice.pieces[p], rel_tol=1e-6) for p, w in once.pieces.items())
+    assert len({round(w, 6) for w in once.pieces.values()}) > 3
+
+
 def test_repetition_matches_a_plain_count(odd):
     pick = random.Random(1)
     for _ in range(200):
