@@ -15,6 +15,9 @@ from siteselect.llm.jobs import table, vocabulary
 from siteselect.llm.repetition import repetition
 from siteselect.llm.storage import stored
 
+# The least share of a text, by how it is recognised, that its main language has.
+MAIN_LANGUAGE = 0.4
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
@@ -22,9 +25,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents without a letter, and those in which no language stands out.
+
+    A language stands out if its score is at least ``MAIN_LANGUAGE``. Where no document names its
+    language there is nothing to compare with, and every document with a letter stays.
+    """
     model = language.learn_languages(docs)
-    return docs.where(language.identified("text", model)["lang"] != F.lit(language.UNKNOWN))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.identified("text", model)["score"] >= MAIN_LANGUAGE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
