@@ -7,8 +7,9 @@ phrase ("clown fish") does not count. The sum of the weights is divided by the l
 text's length, and a logistic curve turns it into a score from 0 to 1.
 
 The lexicon is learned from labelled documents. Terms are word beginnings, since insults take
-endings. A beginning enters when a fair share of the toxic documents holds it and clean ones
-hardly do; counts are taken per distinct text, so that copies do not vote twice.
+endings. A beginning enters when toxic documents hold it far more often than clean ones, and in so
+many texts that this is no accident; a handful of texts can do, however many toxic ones there are.
+Counts are taken per distinct text, so that copies do not vote twice.
 """
 
 from __future__ import annotations
@@ -142,12 +143,13 @@ def _lexicon(counts: dict[str, tuple[int, int]], toxic: int, clean: int, min_wei
     return out
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 60_000, min_share: float = 0.03,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 60_000,
                    min_weight: float = 2.5, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
     """Fit the lexicon and the curve on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). At most about ``max_rows`` labelled documents
-    are used, chosen by a hash of their ids. A term needs ``min_share`` of the toxic documents.
+    are used, chosen by a hash of their ids. A term needs a log-odds weight of ``min_weight``, and
+    evidence enough that less than one of all terms is expected to enter by chance.
     Null labels are ignored; a document labelled twice counts as toxic if any label says so.
     Without a toxic or a clean document the lexicon is empty and every score is near 0.
     """
@@ -167,11 +169,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 60_000
              .groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")))
     cuts = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
     terms = (words.select(F.explode(F.transform(cuts, lambda n: F.col("word").substr(F.lit(1), n))).alias("term"), "a", "b")
-             .groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-             .where(F.col("a") >= max(2, min_share * toxic))
-             .where(F.col("a") * clean > F.col("b") * toxic * 2))
-    # A word beginning needs a fixed share of the toxic texts, so few can qualify at any size.
-    counts = {r["term"]: (r["a"], r["b"]) for r in terms.collect()}
+             .groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("a > 0").persist())
+    a, b, share = F.col("a"), F.col("b"), toxic / (toxic + clean)
+    weight = F.log((a + 0.5) / (toxic + 1)) - F.log((b + 0.5) / (clean + 1))
+    # Chernoff's bound: a term spread by chance is this lopsided with a probability of exp(-evidence) at most.
+    evidence = a * F.log(a / ((a + b) * share)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0.0)
+    telling = terms.where((a > 1) & (weight >= min_weight) & (evidence >= math.log(max(1, terms.count()))))
+    counts = {r["term"]: (r["a"], r["b"]) for r in telling.collect()}
+    terms.unpersist()
     model = ToxicityModel(_lexicon(counts, toxic, clean, min_weight), exceptions)
     seen = (rows.select("toxic", F.round(_density(model), 2).alias("x")).groupBy("x").agg(
         F.sum("toxic").alias("a"), F.count("*").alias("n")).collect())

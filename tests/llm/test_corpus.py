@@ -49,6 +49,13 @@ def test_toxicity_folds_and_excuses(spark, odd, none):
     assert toxicity.learn_toxicity(none, labels).weights == {}
 
 
+def test_rare_terms_of_abuse_are_learned(spark):
+    # Made up: one toxic text in fifty has the rare insult, all others the common one.
+    rows = [(i, f"some {'decent' if i % 4 else 'zorgling' if i % 200 == 0 else 'blorting'} text {i}", "") for i in range(2000)]
+    learned = toxicity.learn_toxicity(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(2000)], "doc_id long, toxic int"))
+    assert len(learned.weights) == 2 and learned.density("a zorgling") > 0 and learned.density("a decent text 200") == 0
+
+
 def _split_groups(spark, texts, shards):
     """Assign shards, check that they are even, and return the share of linked groups that are split."""
     got = sharding.assign_shards(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), shards=shards).collect()
