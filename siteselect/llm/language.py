@@ -104,12 +104,15 @@ def select_languages(words: np.ndarray) -> tuple[list[int], np.ndarray]:
 def learn_languages(docs: DataFrame, *, max_rows: int = 20_000, smoothing: float = 0.05) -> LanguageModel:
     """Fit the trigram distributions on documents with a ``lang``.
 
-    About ``max_rows`` of them are used at most, chosen by a hash of the text. Rows without a
-    language or a text are ignored; without any row the model knows no language.
+    Of each language about ``max_rows`` are used at most, chosen by a hash of the text, and one text
+    at least; so a language is learned however rare it is. Rows without a language or a text are
+    ignored; without any row the model knows no language.
     """
     known = docs.select("lang", "text").where("lang is not null and text is not null")
-    share = min(1.0, max_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"), F.min(place).alias("first"))
+    chosen = (known.join(F.broadcast(sizes), "lang")
+              .where((place < F.lit(1e9 * max_rows) / F.col("size")) | (place == F.col("first"))).select("lang", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}

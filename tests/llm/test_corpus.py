@@ -131,6 +131,12 @@ def test_mixed_and_single_languages(spark, odd, none):
     assert language.learn_languages(none.selectExpr("text", "row as lang")).identify("abc") == ("und", 0.0)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [("aa", f"lalo mila lola {'la' * i}") for i in range(400)] + [("bb", "krut grom drek"), ("cc", "sipe pesi spie")]
+    model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"), max_rows=5)
+    assert model.languages == ("aa", "bb", "cc") and model.identify("grom krut")[0] == "bb"
+
+
 def test_packing_is_tight_and_reads_back(spark, odd, none):
     path = vocabulary("byte_bpe_50k.json")
     own, real = packing.tokenizer(path), Tokenizer.from_file(path)
