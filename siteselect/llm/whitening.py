@@ -131,6 +131,8 @@ class Spectrum:
 
     def merge(self, other: Spectrum) -> Spectrum:
         """The spectrum of both sets of vectors."""
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"vectors have different lengths: {sorted({len(self.mean), len(other.mean)})}")
         n, off = self.n + other.n, other.mean - self.mean
         values, basis = rank_one_update(self.values, self.basis, off * np.sqrt(self.n * other.n / n))
         for value, direction in zip(other.values, other.basis.T, strict=True):
