@@ -311,6 +311,11 @@ def learn(docs: DataFrame, vocabulary_path: str, *, class_column: str = "lang",
     return DocumentModel(lattice, counts, frequent, texts, [total[f"w{i}"] for i in n], [total[f"v{i}"] for i in n], total["v"])
 
 
+def _log_sum(a: Column, b: Column) -> Column:
+    """The logarithm of a sum from the logarithms of its terms; null stands for a term of 0."""
+    return F.greatest(a, b) + F.coalesce(F.log1p(F.exp(-F.abs(a - b))), F.lit(0.0))
+
+
 def score_documents(docs: DataFrame, model: DocumentModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (both log10).
 
@@ -357,16 +362,15 @@ def score_documents(docs: DataFrame, model: DocumentModel) -> DataFrame:
                 if (weight := seen.get(word)) is None:
                     if len(seen) > 10_000:
                         seen.clear()
-                    weight = seen[word] = math.exp(lattice.word(word))
+                    weight = seen[word] = lattice.word(word)
                 out.append(weight)
             yield pa.array(out, pa.float64())
 
     rest = (rows.select("row", F.explode("rare").alias("w")).select("row", "w.*").join(model.counts, "word", "left")
             .withColumn("n", F.coalesce("n", F.lit(0))).withColumn("parts", in_parts("word")))
-    anywhere_ = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / total + free * F.col("parts")
-    # A long word's probability can be too small for a double; it then keeps the least one.
-    inside = [F.log10(F.greatest(F.greatest(F.coalesce(F.col("by")[i], F.lit(0)) - DISCOUNT, F.lit(0.0)) / size + left * F.col("anywhere"), F.lit(1e-300)))
-              for i, (_, size, left) in enumerate(shares)]
+    # All in natural logarithms: a long word's probability is too small for a double.
+    anywhere_ = _log_sum(F.log((F.col("n") - DISCOUNT) / total), math.log(free) + F.col("parts"))
+    inside = [_log_sum(F.log((F.col("by")[i] - DISCOUNT) / size), math.log(left) + F.col("anywhere")) / math.log(10) for i, (_, size, left) in enumerate(shares)]
     rest = rest.withColumn("anywhere", anywhere_).groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("k")).otherwise(0)).alias("seen"),
         F.array(F.sum(F.col("k") * F.log10((F.col("n") + 0.5) / F.lit(below))), *[F.sum(F.col("k") * c) for c in inside]).alias("more"))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteselect.llm.columns import id_text
+from siteselect.llm.storage import stored
 
 # Letters of other scripts that look like Latin ones, and what they stand for.
 HOMOGLYPHS = {
@@ -150,20 +151,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 60_000
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). At most about ``max_rows`` labelled documents
     are used, chosen by a hash of their ids. A term needs a log-odds weight of ``min_weight``, and
     evidence enough that less than one of all terms is expected to enter by chance.
-    Null labels are ignored; a document labelled twice counts as toxic if any label says so.
+    Null labels are ignored; a document labelled twice counts as toxic if any label says so. Of equal
+    texts one counts, as toxic if any is; only rows that repeat its id too count with it.
     Without a toxic or a clean document the lexicon is empty and every score is near 0.
     """
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     share = min(1.0, max_rows / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = (id_text(docs).where(chosen).join(known.where(chosen), "doc_id")
-            .groupBy(F.xxhash64("text").alias("same")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-            .select("toxic", "text").persist())
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    # Ids and labels go to the documents (both tables have about max_rows rows at most), so no text moves.
+    hashed = id_text(docs).withColumn("same", F.xxhash64("text"))
+    texts = stored(hashed.join(F.broadcast(known.where(chosen)), "doc_id").groupBy("same")
+                   .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")), "labelled-texts")
+    rows = hashed.join(F.broadcast(texts), ["doc_id", "same"]).select("toxic", "text")
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
-        rows.unpersist()
         return ToxicityModel({}, exceptions)
     words = (rows.select("toxic", F.explode(_distinct_words()).alias("word")).where(F.length("word") >= SHORTEST)
              .groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")))
@@ -180,7 +183,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, max_rows: int = 60_000
     model = ToxicityModel(_lexicon(counts, toxic, clean, min_weight), exceptions)
     seen = (rows.select("toxic", F.round(_density(model), 2).alias("x")).groupBy("x").agg(
         F.sum("toxic").alias("a"), F.count("*").alias("n")).collect())
-    rows.unpersist()
     intercept, slope = fit_curve([r["x"] for r in seen], [r["a"] for r in seen], [r["n"] for r in seen])
     return ToxicityModel(model.weights, exceptions, intercept, slope)
 

@@ -36,6 +36,8 @@ ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 # Bytes of records after which a task begins a new archive, and those read at once.
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
+# Characters of a page that the dictionary may learn from.
+SAMPLE_CHARS = 16_384
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -134,7 +136,7 @@ def read_records(source: pa.NativeFile) -> Iterator[Record]:
 
 def train_dictionary(pages: DataFrame, *, samples: int = 400, size: int = 32_768) -> bytes:
     """A dictionary from a bounded sample of pages; empty if there are too few to learn from."""
-    texts = [r[0].encode("utf-8", "replace")[:16_384] for r in pages.where("length(html) > 0").select("html").limit(samples).collect()]
+    texts = [r[0].encode("utf-8", "replace") for r in pages.where("length(html) > 0").select(F.substring("html", 1, SAMPLE_CHARS)).limit(samples).collect()]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -193,7 +195,7 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0, date: s
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the archives at ``path``: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
-    A broken archive fails the read with what is wrong in it.
+    Each archive has a task of its own. A broken one fails the read with what is wrong in it.
     """
     names = [c.split()[0] for c in READ.split(", ")]
 
@@ -216,7 +218,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield _batch(rows, names)
 
-    return archives.select("path").repartition("path").mapInArrow(read, READ)
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, READ)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

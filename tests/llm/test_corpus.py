@@ -1,6 +1,7 @@
 """The corpus operators against plain versions of their rules, on small invented texts."""
 
 import hashlib
+import math
 import os
 import random
 import struct
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from siteselect.llm import decontamination, graph, language, lattice_lm, near_duplicates, packing, repetition, sharding, toxicity, warc
 from siteselect.llm.token_counts import TokenTransducer
+from siteselect.session import run_dir
 
 DOCS = "doc_id long, text string, row string"
 # Made up for the tests: null, empty, blank, repeated and long texts, with a column whose name clashes.
@@ -56,6 +58,31 @@ def test_rare_terms_of_abuse_are_learned(spark):
     assert len(learned.weights) == 2 and learned.density("a zorgling") > 0 and learned.density("a decent text 200") == 0
 
 
+def test_toxicity_equals_a_plain_term_search(spark):
+    # Made up: insults in several spellings, some of them excused, and words that hold a term inside.
+    weights, phrases = {"blort": 5.0, "blorting": 7.0, "zorg": 3.0}, ("zorg lamp",)
+    model, pick = toxicity.ToxicityModel(weights, phrases), random.Random(9)
+    parts = ["blort", "blorting", "BL0RT", "zorg", "zorgs", "zorg lamp", "lamp", "ablort", "fine", "words", "z\u043erg"]
+    docs = [(i, " ".join(pick.choice(parts) for _ in range(pick.randrange(12))), "") for i in range(300)]
+
+    def plain(text):
+        words = toxicity.fold(text).split()
+        found = [max((w for t, w in weights.items() if word.startswith(t)), default=0.0) for word in words]
+        excused = {i for i in range(len(words) - 1) if words[i] == "zorg" and words[i + 1].startswith("lamp")}
+        return sum(w for i, w in enumerate(found) if i not in excused) / math.log2(2 + toxicity.fold(text).count(" "))
+
+    got = {r["doc_id"]: r["density"] for r in toxicity.score_toxicity(spark.createDataFrame(docs, DOCS), model).collect()}
+    assert all(math.isclose(got[i], plain(t), abs_tol=1e-12) for i, t, _ in docs) and len({round(x, 6) for x in got.values()}) > 20
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    docs = [(i, "blort one two", "") for i in range(50)] + [(100 + i, f"blort text {i}", "") for i in range(30)] + [(200 + i, f"decent text {i}", "") for i in range(60)]
+    labels = spark.createDataFrame([(d[0], int(d[0] < 200)) for d in docs], "doc_id long, toxic int")
+    once = [docs[0], *docs[50:]]
+    models = [toxicity.learn_toxicity(spark.createDataFrame(d, DOCS), labels) for d in (docs, once)]
+    assert models[0] == models[1] and models[0].weights
+
+
 def _split_groups(spark, texts, shards):
     """Assign shards, check that they are even, and return the share of linked groups that are split."""
     got = sharding.assign_shards(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS), shards=shards).collect()
@@ -179,6 +206,48 @@ def test_archives_read_back_and_reject_damage(spark, scratch):
             warc.decode(broken)
 
 
+def test_archives_share_a_trained_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 20_000)
+    # Made up: pages with much markup in common.
+    pick = random.Random(4)
+    html = [f"<html><head><title>Page {i}</title></head><body class='article wide'>" + "".join(
+        f"<p class='paragraph'>{pick.getrandbits(64):x}</p>" for _ in range(20)) + "</body></html>" for i in range(600)]
+    pages = spark.createDataFrame([(i, f"http://site/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    raw = warc.train_dictionary(pages)
+    assert len(raw) > 1000
+    folder = f"file://{run_dir(spark, 'archives')}/warc"
+    archives = warc.write_archives(pages.repartition(3, "page_id"), folder, dictionary=raw)
+    got = warc.read_archives(archives)
+    assert archives.count() > 1 and got.rdd.getNumPartitions() == archives.count()
+    assert {r["page_id"]: r["payload_digest"] for r in got.collect()} == {i: warc.digest(h.encode()) for i, h in enumerate(html)}
+
+
+def test_long_words_keep_their_likelihood(spark):
+    path = vocabulary("piece_bpe_32k.model")
+    known = [(i, "some words that are known", "") for i in range(5)]
+    model = lattice_lm.learn(spark.createDataFrame(known, DOCS), path, class_column="row")
+    words = ["x" * 40, "的" * 1000, "qua" * 700]
+    got = lattice_lm.score_documents(spark.createDataFrame([(i, w, "") for i, w in enumerate(words)], DOCS), model)
+    for r in got.collect():
+        parts = [math.log(share * (texts + 1) / size * left * model.free()) for texts, (share, size, left) in zip(model.texts, model.shares())]
+        most = max(parts)
+        wanted = model.lattice.word(words[r["doc_id"]].encode()) + most + math.log(sum(math.exp(p - most) for p in parts))
+        assert abs(r["score"] - wanted / math.log(10)) < 1e-6
+
+
+def test_likelihood_counts_equal_plain_counts(spark):
+    pick = random.Random(6)
+    docs = [(i, " ".join(pick.choice(["a", "B", "cd", "é", "x-y"]) for _ in range(pick.randrange(9))), "") for i in range(60)]
+    train = docs[:40]
+    model = lattice_lm.learn(spark.createDataFrame(train, DOCS), vocabulary("piece_bpe_32k.model"), class_column="row")
+    counts = Counter(w for _, t, _ in train for w in [*t.lower().split(), "\n"])
+    total = sum(counts.values())
+    for r in lattice_lm.score_documents(spark.createDataFrame(docs, DOCS), model).collect():
+        own = [*docs[r["doc_id"]][1].lower().split(), "\n"]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
+        assert (r["n_tokens"], r["n_known"]) == (len(own), sum(w in counts for w in own)) and math.isclose(r["base_score"], base)
+
+
 def test_lattice_sums_all_segmentations(spark, odd, none):
     from math import exp, isclose, log
     model = lattice_lm.Lattice({"▁": log(0.1), "a": log(0.2), "b": log(0.1), "ab": log(0.3), "▁a": log(0.1)}, -9.0)
