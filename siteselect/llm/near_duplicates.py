@@ -128,6 +128,6 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) ->
 def without_near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` with one document of each group: that with the smallest id."""
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    chosen = grouped(docs, shingle, max_bits).groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row"))
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(chosen.distinct(), "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    chosen = grouped(docs, shingle, max_bits).groupBy("component").agg(F.min(order).alias("first")).select("first.row").distinct()
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+    return keyed.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

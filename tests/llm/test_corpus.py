@@ -147,6 +147,38 @@ def test_benchmark_windows_are_found(spark, odd, none):
     assert decontamination.contamination(none, items).count() == 0
 
 
+def test_exact_and_close_passages_equal_a_plain_search(spark):
+    pick, size, slack = random.Random(8), 4, 2
+    text = lambda n: " ".join(pick.choice("abcdefg") for _ in range(n))
+    docs = [(i, text(pick.randrange(25)), "mine") for i in range(80)]
+    items = [(i, text(pick.choice([1, 2, 3, 4, 5, 6]))) for i in range(12)] + [(99, "a")]
+    windows = {i: {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} for i, t in items for w in [t.split()]}
+    counts = Counter(w for _, t, _ in docs for w in t.split())
+    found = decontamination.contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"), size=size, slack=slack)
+    for r in found.collect():
+        words = docs[r["doc_id"]][1].split()
+        hit, exact, near = set(), set(), set()
+        for item, phrases in windows.items():
+            for phrase in phrases:
+                for at in range(len(words)):
+                    if tuple(words[at:at + len(phrase)]) == phrase:
+                        hit |= set(range(at, at + len(phrase)))
+                        exact.add(str(item))
+                # Close: all words of the window around a place of its rarest one.
+                _, offset, rare = min((counts[w], i, w) for i, w in enumerate(phrase))
+                for at in (i - offset for i, w in enumerate(words) if w == rare and len(phrase) > 1):
+                    if set(phrase) <= set(words[max(0, at - slack):max(0, at + len(phrase) + slack)]):
+                        near.add(str(item))
+        assert (r["n_words"], r["n_hit"], r["items"], r["near_items"]) == (len(words), len(hit), sorted(exact), sorted(near - exact))
+
+
+def test_filters_keep_all_columns(spark):
+    docs = spark.createDataFrame([(1, "some words here", "mine", 5)], "doc_id long, text string, _row string, row int")
+    items = spark.createDataFrame([(1, "other")], "item_id long, text string")
+    for kept in (decontamination.without_contamination(docs, items), near_duplicates.without_near_duplicates(docs)):
+        assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "some words here", "mine", 5)]
+
+
 def test_mixed_and_single_languages(spark, odd, none):
     rows = [("aa", "lalo mila lola " * 5), ("bb", "krut grom drek " * 5), (None, "zzz")] * 5
     model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
