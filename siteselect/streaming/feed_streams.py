@@ -7,8 +7,11 @@ to its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
 failure replaces its own output instead of adding to it; together with the
 checkpoint this gives exactly-once sink content across stops and restarts.
 
-Upserts (current place state) are stored as a log of per-batch updates and
-resolved on read: the row from the newest batch wins for each key.
+Upserts (current place state) are stored as a log of per-batch updates; the
+row from the newest batch wins for each key. Every tenth batch also stores a
+snapshot of the whole state. A manifest row, written last, completes each
+batch and names the snapshot to start from, so readers need that one and the
+few batches after it, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -31,6 +34,41 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+# Batches from one snapshot of the state to the next.
+SNAPSHOT_EVERY = 10
+
+
+def upsert_places(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Add a micro-batch of changed places to the state in ``table``.
+
+    A batch that stopped halfway has no manifest row yet; replaying it
+    replaces whatever it had written, its snapshot too.
+    """
+    spark = batch.sparkSession
+    write_batch(batch, f"{table}/updates", batch_id)
+    snapshot = _snapshot_at(spark, table, batch_id - 1) if batch_id else None
+    if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+        write_batch(_state(spark, table, snapshot, batch_id), f"{table}/snapshots", batch_id)
+        snapshot = batch_id
+    row = spark.range(0, 1, numPartitions=1).select(F.lit(snapshot).cast("long").alias("snapshot"))
+    write_batch(row, f"{table}/manifest", batch_id)
+
+
+def _snapshot_at(spark: SparkSession, table: str, batch_id: int) -> int | None:
+    """The snapshot that the state after ``batch_id`` starts from."""
+    return spark.read.parquet(f"{table}/manifest").where(F.col("batch_id") == batch_id).select("snapshot").first()[0]
+
+
+def _state(spark: SparkSession, table: str, snapshot: int | None, batch_id: int) -> DataFrame:
+    """For each place its newest row, from ``snapshot`` and the batches after it up to ``batch_id``."""
+    rows = spark.read.parquet(f"{table}/updates").where(F.col("batch_id") <= batch_id)
+    if snapshot is not None:
+        stored = spark.read.parquet(f"{table}/snapshots/batch_id={snapshot}").withColumn("batch_id", F.lit(snapshot))
+        rows = rows.where(F.col("batch_id") > snapshot).unionByName(stored)
+    newest = Window.partitionBy("place_id").orderBy(F.desc("batch_id"))
+    return rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*PLACE_STATE_COLUMNS)
+
+
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written by ``write_batch`` under ``path`` (batch_id column dropped)."""
     reader = spark.read
@@ -99,7 +137,7 @@ def place_state(stream: DataFrame, table: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Upsert the current state of every place into ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+        upsert_places(batch, table, batch_id)
     updates = place_state_updates(stream)
     w = (updates.writeStream.outputMode("update").foreachBatch(handle)
          .option("checkpointLocation", checkpoint))
@@ -108,11 +146,9 @@ def place_state(stream: DataFrame, table: str, checkpoint: str,
 
 
 def current_places(spark: SparkSession, table: str) -> DataFrame:
-    """The current-places table: for each place, its row from the newest batch."""
-    log = spark.read.parquet(table)
-    w = Window.partitionBy("place_id").orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select(*PLACE_STATE_COLUMNS))
+    """The current state of every place after the newest completed batch."""
+    newest = spark.read.parquet(f"{table}/manifest").agg(F.max_by(F.struct("batch_id", "snapshot"), "batch_id").alias("m")).first()["m"]
+    return _state(spark, table, newest["snapshot"], newest["batch_id"])
 
 
 def zone_place_counts(state: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -135,9 +171,9 @@ def zone_place_counts_stream(stream: DataFrame, index: ZoneIndex, table: str, se
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-        counts = zone_place_counts(current_places(spark, table), index)
-        write_batch(counts, serving, batch_id)
+        upsert_places(batch, table, batch_id)
+        write_batch(zone_place_counts(current_places(spark, table), index), f"{serving}/counts", batch_id)
+        write_batch(spark.range(0, 1, numPartitions=1), f"{serving}/versions", batch_id)
     updates = place_state_updates(stream)
     w = (updates.writeStream.outputMode("update").foreachBatch(handle)
          .option("checkpointLocation", checkpoint))
@@ -146,7 +182,6 @@ def zone_place_counts_stream(stream: DataFrame, index: ZoneIndex, table: str, se
 
 
 def latest_serving(spark: SparkSession, serving: str) -> DataFrame:
-    """The newest version of a serving table written by ``write_batch``."""
-    log = spark.read.parquet(serving)
-    newest = log.agg(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == newest).drop("batch_id")
+    """The newest complete version of the serving table; it may have no rows."""
+    newest = spark.read.parquet(f"{serving}/versions").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{serving}/counts/batch_id={newest}")

@@ -4,6 +4,7 @@ import time
 from pyspark.sql import functions as F
 
 from siteselect.operators.lexicon import Lexicon
+from siteselect.operators.spatial import ZoneIndex
 from siteselect.sources.feed import latest_place_state, parse_places
 from siteselect.sources.tables import SCHEMAS
 from siteselect.streaming import feed_streams as FS
@@ -115,3 +116,41 @@ def test_rent_ingest_cleans(spark, scratch):
                    f"{scratch}/ckpt").awaitTermination()
     got = FS.read_log(spark, f"{scratch}/rents").collect()
     assert [(r["ad_id"], r["rent_egp"], r["location_en"]) for r in got] == [("A1", 12500, "Smouha")]
+
+
+STATE = ("place_id string, name string, category string, lat double, lng double, rating double, "
+         "user_ratings_total long, business_status string, updated_at timestamp, message_count long")
+
+
+def _places(spark, **status):
+    return spark.createDataFrame([(p, p, "cafe", 31.2, 29.9, None, 1, s, None, 1) for p, s in status.items()], STATE)
+
+
+def test_state_starts_from_the_newest_snapshot(spark, scratch, monkeypatch):
+    monkeypatch.setattr(FS, "SNAPSHOT_EVERY", 2)
+    table, want = f"{scratch}/state", {}
+    for n in range(5):
+        changed = {f"p{n}": f"new {n}", "p0": f"seen {n}"}
+        FS.upsert_places(_places(spark, **changed), table, n)
+        want |= changed
+        assert {r["place_id"]: r["business_status"] for r in FS.current_places(spark, table).collect()} == want
+    FS.write_batch(_places(spark, p1="not read"), f"{table}/updates", 2)  # the newest snapshot is that of batch 3
+    # A batch that stopped before its manifest row shows nothing, and is replaced when it runs again.
+    FS.write_batch(_places(spark, p0="half"), f"{table}/updates", 5)
+    FS.write_batch(_places(spark, p0="half"), f"{table}/snapshots", 5)
+    assert {r["place_id"]: r["business_status"] for r in FS.current_places(spark, table).collect()} == want
+    FS.upsert_places(_places(spark, p0="whole"), table, 5)
+    assert {r["place_id"]: r["business_status"] for r in FS.current_places(spark, table).collect()} == want | {"p0": "whole"}
+
+
+def test_last_place_closes(spark, scratch):
+    # Made-up feed: the only cafe of the zone closes.
+    ring = [(29.8, 31.1), (30.0, 31.1), (30.0, 31.3), (29.8, 31.3), (29.8, 31.1)]
+    zones = spark.createDataFrame([(1, ("Polygon", [[ring]]))], "zone_id long, geom struct<kind:string, parts:array<array<array<struct<lon:double,lat:double>>>>>")
+    index = ZoneIndex.build(zones)
+    for n, status in enumerate(("OPERATIONAL", "CLOSED_PERMANENTLY")):
+        place = {"place_id": "a", "name": "A", "types": ["cafe"], "lat": 31.2, "lng": 29.9, "business_status": status, "updated_at": f"2026-01-0{n + 1}T00:00:00Z"}
+        feed = spark.createDataFrame([("a", "places", 0, n, json.dumps(place), 1767225600 + n)], "msg_key string, topic string, kafka_partition int, kafka_offset long, payload string, ts long")
+        _drop(feed.withColumn("broker_ts", F.timestamp_seconds("ts")).drop("ts"), f"{scratch}/landing", 1)
+        FS.zone_place_counts_stream(_stream(spark, f"{scratch}/landing"), index, f"{scratch}/state", f"{scratch}/serving", f"{scratch}/ckpt").awaitTermination()
+        assert _rows(FS.latest_serving(spark, f"{scratch}/serving")) == [(1, "cafe", 1)][n:]
