@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteselect.operators.lexicon import Lexicon
-from siteselect.operators.names import Gazetteer
+from siteselect.operators.names import Gazetteer, spellings, zone_named_in_text
 from siteselect.operators.spatial import ZoneIndex
 from siteselect.plans import census as C
 from siteselect.plans import directory as D
@@ -21,8 +21,7 @@ from siteselect.plans import indicators as I
 from siteselect.plans import learning as L
 from siteselect.plans import rent as R
 from siteselect.plans import scoring as S
-from siteselect.operators.names import zone_named_in_text
-from siteselect.session import configure, materialize, run_dir
+from siteselect.session import configure, materialize, run_dir, stored
 from siteselect.sources.feed import parse_places, parse_rents
 from siteselect.sources.files import read_csv_text, write_csv_bom, write_lake, write_report
 from siteselect.sources.workbooks import export_workbooks
@@ -171,15 +170,15 @@ def rent_listings_current_merge(spark, root):
     newest = [r["source_file"] for r in t.rent_raw.select("source_file").where("source_file is not null").distinct()
               .orderBy(F.desc("source_file")).limit(2).collect()]
     in_newest = F.coalesce(F.col("source_file").isin(newest), F.lit(False))
-    stored = f"{run_dir(spark, 'rent_listings')}/start"
-    R.merge_scrapes(R.clean_rent_listings(t.rent_raw.where(~in_newest), lexicon), stored)
+    held = f"{run_dir(spark, 'rent_listings')}/start"
+    R.merge_scrapes(R.clean_rent_listings(t.rent_raw.where(~in_newest), lexicon), held)
     tables = []
     for n in (1, 2):
         arrived = t.rent_raw.where(F.col("source_file") == newest[n - 1] if n <= len(newest) else F.lit(False))
         target = f"{run_dir(spark, 'rent_listings')}/merge-{n}"
-        tables.append(R.merge_scrapes(R.clean_rent_listings(arrived, lexicon), target, stored)
+        tables.append(R.merge_scrapes(R.clean_rent_listings(arrived, lexicon), target, held)
                       .select(F.lit(n).alias("merge_no"), "*"))
-        stored = target
+        held = target
     return tables[0].unionByName(tables[1])
 
 
@@ -437,11 +436,38 @@ def approx_distinct_places_by_zone(spark, root):
     return FD.approx_distinct_places_by_zone(t.feed_messages, ZoneIndex.build(t.zones))
 
 
-def duplicate_poi_across_sources(spark, root):
+def locate_listings(spark, root):
+    """Every directory listing with its zone, by branch name or address."""
+    t = _t(spark, root)
+    return D.locate_listings(t.directory_raw, D.directory_branches(t.directory_raw, Gazetteer.from_zones(t.zones)),
+                             spellings(t.zones, t.place_lexicon))
+
+
+def _registry(spark, root):
     t = _t(spark, root)
     index = ZoneIndex.build(t.zones)
-    return D.duplicate_pois(_map_pois(t, index), FD.feed_pois(t.feed_messages, index),
-                            D.directory_branches(t.directory_raw, Gazetteer.from_zones(t.zones)))
+    names = t.directory_raw.select("web_scraper_order", F.col("listing_name").alias("name"))
+    pharmacies = (locate_listings(spark, root).where("kind = 'pharmacies'").join(names, "web_scraper_order")
+                  .select(F.lit("directory").alias("source"), F.col("web_scraper_order").alias("source_id"),
+                          F.lit("pharmacy").alias("category"), "name", "zone_id"))
+    cols = ["source", "source_id", "category", "name", "lon", "lat", "zone_id"]
+    pois = _map_pois(t, index).select(*cols).unionByName(FD.feed_pois(t.feed_messages, index).select(*cols))
+    return stored(D.business_registry(pois, pharmacies), "registry")
+
+
+def business_registry(spark, root):
+    """One id for each business over map features, place feed and directory.
+
+    The businesses themselves are written as a table, one row each.
+    """
+    registry = _registry(spark, root)
+    D.businesses(registry).write.parquet(f"{run_dir(spark, 'business_registry')}/businesses")
+    return registry.select("source", "source_id", "category", "business_id", "records")
+
+
+def duplicate_poi_across_sources(spark, root):
+    """The records of all businesses that more than one record describes."""
+    return _registry(spark, root).where("records > 1").select("business_id", "category", "source", "source_id", "name", "zone_id", "records")
 
 
 # ---- publishing: jobs that write their results ---------------------------

@@ -133,35 +133,6 @@ def without_site_near(points: DataFrame, sites: DataFrame, key: str, radius_m: f
     return own.join(reached, [*same_cell, near], "left_anti").select(*points.columns)
 
 
-def neighbour_counts(sites: DataFrame, key: str, radius_m: float) -> DataFrame:
-    """For every site, the number of other sites of the same ``key`` within ``radius_m``.
-
-    ``sites`` has columns ``key``, ``lon`` and ``lat`` (plus any others, kept).
-    Sites are first pre-aggregated into distinct (key, lon, lat) points with a
-    weight, so stacked copies cost one row. Each point is indexed in one cell
-    of a grid whose cells span at least the radius; a point probes the cells
-    of its own and the two adjacent latitude bands that overlap its reach in
-    longitude, and candidate pairs are kept when their great-circle distance
-    is within the radius. The count includes other sites at the very same
-    point and excludes the site itself.
-    """
-    dlat = _lat_cell_deg(radius_m)
-    pts = (sites.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-           .groupBy(key, "lon", "lat").agg(F.count("*").alias("w")))
-    indexed = _own_cell(pts, dlat).select(
-        F.col(key).alias("_k"), F.col("lon").alias("_lon2"), F.col("lat").alias("_lat2"),
-        F.col("w").alias("_w2"), "_cy", "_cx")
-    probe = _reached_cells(pts, dlat).select(F.col(key).alias("_k"), "lon", "lat", "_cy", "_cx")
-    pairs = probe.join(indexed, ["_k", "_cy", "_cx"])
-    near = pairs.where(haversine_m(F.col("lon"), F.col("lat"), F.col("_lon2"), F.col("_lat2"))
-                       <= radius_m)
-    counts = near.groupBy(F.col("_k").alias(key), "lon", "lat").agg(
-        F.sum("_w2").alias("_within"))
-    return (sites.join(counts, [key, "lon", "lat"], "left")
-            .withColumn("competitors", F.coalesce(F.col("_within") - 1, F.lit(0)).cast("bigint"))
-            .drop("_within"))
-
-
 def nearest_segment(sites: DataFrame, segments: DataFrame, max_m: float,
                     cell_deg: float = 0.005) -> DataFrame:
     """Closest segment within ``max_m`` metres of every site, or nulls.

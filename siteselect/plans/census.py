@@ -52,7 +52,10 @@ def census_rollup(census_raw: DataFrame) -> DataFrame:
 def match_zone_names(census_raw: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Each distinct census neighbourhood name resolved to a zone, or left null."""
     names = census_raw.select(F.col("neighborhood").alias("name")).distinct()
-    return gazetteer.resolve(names, "name").select("name", "zone_id", "method", "distance")
+    found = gazetteer.resolve(names, "name").select("name", "zone_id", "method", "distance")
+    far = gazetteer.nearest_distance(found.where("distance is null and name is not null").select("name"), "name")
+    return (found.join(far.withColumnRenamed("distance", "_far"), "name", "left")
+            .select("name", "zone_id", "method", F.coalesce("distance", "_far").alias("distance")))
 
 
 def zone_population(census_raw: DataFrame, gazetteer: Gazetteer) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Business-directory jobs: tidy listings, chains and branches, shared phones,
-and cross-source duplicate detection."""
+"""Business-directory jobs: tidy listings, chains and branches, their zones, shared
+phones, and one id for each business over all sources."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteselect.functions.geometry import haversine_m
-from siteselect.functions.text import single_spaces, name_key, normalize_phone, strip_text
-from siteselect.operators.names import Gazetteer
+from siteselect.functions.text import WS, name_key, normalize_phone, single_spaces, strip_text
+from siteselect.operators.names import Gazetteer, spelling_key
+from siteselect.operators.radius import neighbour_groups
+from siteselect.session import stored
 from siteselect.sources.files import read_csv_text
 from siteselect.sources.tables import SCHEMAS
 
@@ -63,56 +64,62 @@ def shared_phones(clean: DataFrame) -> DataFrame:
             .where(F.col("names") >= 2))
 
 
-def _cell_probe(df: DataFrame, cell: float) -> DataFrame:
-    return (df.withColumn("_cy", F.explode(F.sequence(F.floor(F.col("lat") / cell) - 1,
-                                                      F.floor(F.col("lat") / cell) + 1)))
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("lon") / cell) - 1,
-                                                    F.floor(F.col("lon") / cell) + 1))))
+def locate_listings(raw: DataFrame, branches: DataFrame, known: DataFrame) -> DataFrame:
+    """The zone of every listing, by its branch or else by its address.
+
+    ``branches`` has the zones found by branch name, ``known`` the spellings of zone names (``k``,
+    ``zone_id``). An address is cut at commas and at hyphens that stand alone; it counts if its pieces
+    name exactly one zone. Only whole pieces count: "12 Karam St, Salam" names Salam. ``kind`` is the
+    last part of the path of the page that listed it.
+    """
+    kind = F.regexp_extract(F.regexp_replace("web_scraper_start_url", r"[?#].*", ""), r"^(?:[^/]*://)?[^/]*/(?:.*/)?([^/]+)/*$", 1)
+    by_branch = branches.where("zone_id is not null").select("web_scraper_order", F.col("zone_id").alias("_branch"))
+    rows = raw.select("web_scraper_order", "address", F.nullif(kind, F.lit("")).alias("kind")).join(by_branch, "web_scraper_order", "left")
+    pieces = F.split("address", rf"[,،]|(?:\A|(?<={WS}))-(?={WS}|\z)")
+    named = (rows.where("_branch is null and address is not null")
+             .select("web_scraper_order", F.explode(F.transform(pieces, spelling_key)).alias("k")).join(known, "k")
+             .groupBy("web_scraper_order").agg(F.min("zone_id").alias("_address"), F.max("zone_id").alias("_last")).where("_address = _last"))
+    return rows.join(named, "web_scraper_order", "left").select(
+        "web_scraper_order", "kind", F.coalesce("_branch", "_address").alias("zone_id"),
+        F.when(F.col("_branch").isNotNull(), "branch").when(F.col("_address").isNotNull(), "address").otherwise("none").alias("method"))
+
+
+def business_key(name: str) -> Column:
+    """The name of a business without its branch, as a key: "Nile Cafe - Smouha" and "nile-cafe" are one."""
+    return name_key(F.substring_index(single_spaces(name), " - ", 1))
 
 
-def duplicate_pois(map_pois: DataFrame, feed_pois: DataFrame, branches: DataFrame,
-                   max_m: float = 150.0) -> DataFrame:
-    """Pairs of records from different sources that describe the same business.
+def business_registry(pois: DataFrame, listings: DataFrame, max_m: float = 150.0) -> DataFrame:
+    """Every record of every source with the id of its business.
 
-    * map feature and feed place: same category and name key, within
-      ``max_m`` metres; found by an equi-join on (category, key, grid cell)
-      with the feed side probing neighbouring cells, so a chain with many
-      branches only pairs branches that are near each other.
-    * directory listing and map feature or feed place: same zone and the
-      listing's chain key (or whole name) equal to the point's name key in
-      category pharmacy.
+    ``pois`` are points (``source``, ``source_id``, ``category``, ``name``, ``lon``, ``lat``, ``zone_id``),
+    ``listings`` the same without a place. Points of one category and name at most ``max_m`` apart are one
+    business, also through others between them. A listing joins the business of its category, name
+    and zone if it is the only such listing and there is only one such business. All others stand alone.
 
-    Columns: source, source_id, match_source, match_source_id, category,
-    zone_id, method, distance_m.
+    ``component`` tells businesses apart. ``business_id`` is the least ``source:source_id`` of the records,
+    which a record with two categories has in both; ``records`` is their number.
     """
-    cell = max_m / 111195.0 * 2.0
-    m = map_pois.select("source", "source_id", "category", "zone_id", "lon", "lat",
-                        name_key("name").alias("_k")).where(F.col("_k") != "")
-    f = feed_pois.select(F.col("source").alias("match_source"),
-                         F.col("source_id").alias("match_source_id"),
-                         F.col("category").alias("_fc"), F.col("lon").alias("_flon"),
-                         F.col("lat").alias("_flat"), name_key("name").alias("_k"))
-    m_idx = m.withColumn("_cx", F.floor(F.col("lon") / cell)).withColumn(
-        "_cy", F.floor(F.col("lat") / cell))
-    f_probe = _cell_probe(f.withColumnRenamed("_flon", "lon").withColumnRenamed("_flat", "lat"),
-                          cell).withColumnRenamed("lon", "_flon").withColumnRenamed("lat", "_flat")
-    pairs = (m_idx.join(f_probe, ["_k", "_cx", "_cy"])
-             .where(F.col("category") == F.col("_fc"))
-             .withColumn("distance_m", haversine_m(F.col("lon"), F.col("lat"),
-                                                   F.col("_flon"), F.col("_flat")))
-             .where(F.col("distance_m") <= max_m)
-             .select("source", "source_id", "match_source", "match_source_id", "category",
-                     "zone_id", F.lit("name_and_distance").alias("method"), "distance_m"))
-    d = (branches.where(F.col("zone_id").isNotNull())
-         .select(F.lit("directory").alias("source"),
-                 F.col("web_scraper_order").alias("source_id"), "zone_id",
-                 name_key(F.coalesce("chain", "branch")).alias("_k")))
-    pts = map_pois.unionByName(feed_pois, allowMissingColumns=True).where(
-        F.col("category") == "pharmacy").select(
-        F.col("source").alias("match_source"), F.col("source_id").alias("match_source_id"),
-        "category", "zone_id", name_key("name").alias("_k"))
-    by_chain = (d.join(pts, ["zone_id", "_k"])
-                .select("source", "source_id", "match_source", "match_source_id", "category",
-                        "zone_id", F.lit("chain_and_zone").alias("method"),
-                        F.lit(None).cast("double").alias("distance_m")))
-    return pairs.unionByName(by_chain)
+    key, same = business_key("name"), ["category", "key", "zone_id"]
+    alone = F.concat_ws("|", "source", "source_id", "category")
+    points = pois.withColumn("key", key).withColumn("k", F.when(F.col("key") != "", F.concat_ws("|", "category", "key")))
+    places = stored(points.where("k is not null").groupBy("k", "lon", "lat").agg(F.count("*").alias("w")), "business-places")
+    points = stored(points.join(neighbour_groups(places, max_m), ["k", "lon", "lat"], "left")
+                    .withColumn("component", F.coalesce("component", alone)), "business-points")
+    single = (points.where("k is not null and zone_id is not null").groupBy(*same)
+              .agg(F.min("component").alias("component"), F.max("component").alias("other")).where("component = other").drop("other"))
+    listed = listings.withColumn("key", key)
+    only = (listed.where("key <> '' and zone_id is not null").groupBy(*same).agg(F.count("*").alias("n")).where("n = 1")
+            .join(single, same).select(*same, "component"))
+    joined = listed.join(only, same, "left").withColumn("component", F.coalesce("component", alone))
+    columns = ["source", "source_id", "category", "name", "zone_id", "component"]
+    records = stored(points.select(*columns).unionByName(joined.select(*columns)), "business-records")
+    ids = records.groupBy("component").agg(F.min(F.concat_ws(":", "source", "source_id")).alias("business_id"), F.count("*").alias("records"))
+    return records.join(ids, "component")
+
+
+def businesses(registry: DataFrame) -> DataFrame:
+    """One row for each business of a registry: id, category, a name, a zone, and its sources."""
+    return registry.groupBy("component").agg(
+        F.first("business_id").alias("business_id"), F.first("category").alias("category"), F.min("name").alias("name"), F.min("zone_id").alias("zone_id"),
+        F.sort_array(F.collect_set("source")).alias("sources"), F.count("*").alias("records")).drop("component")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import centroid
 from siteselect.functions.text import strip_text
-from siteselect.operators.spatial import ZoneIndex, grid_cell, neighbour_counts, nearest_segment
+from siteselect.operators.radius import neighbour_counts
+from siteselect.operators.spatial import ZoneIndex, grid_cell, nearest_segment
 from siteselect.sources.tables import FEATURE_TAGS
 
 CATEGORIES = ("cafe", "gym", "pharmacy", "restaurant", "bank", "supermarket")

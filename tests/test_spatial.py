@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import centroid, edges_sql, inside_sql
-from siteselect.operators.spatial import ZoneIndex, nearest_segment, neighbour_counts
+from siteselect.operators.radius import neighbour_counts
+from siteselect.operators.spatial import ZoneIndex, nearest_segment
 
 import brute
 
