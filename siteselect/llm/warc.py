@@ -27,8 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteselect.llm.storage import stored
-from siteselect.session import run_dir
+from siteselect.session import run_dir, stored
 
 # The skippable frame that carries the dictionary, and the frame of a compressed dictionary.
 DICTIONARY_FRAME = 0x184D2A5D

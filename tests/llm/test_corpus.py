@@ -12,8 +12,9 @@ import sentencepiece
 import zstandard
 from tokenizers import Tokenizer
 
-from siteselect.llm import decontamination, graph, language, lattice_lm, near_duplicates, packing, repetition, sharding, toxicity, warc
+from siteselect.llm import decontamination, language, lattice_lm, near_duplicates, packing, repetition, sharding, toxicity, warc
 from siteselect.llm.token_counts import TokenTransducer
+from siteselect.operators import graph
 from siteselect.session import run_dir
 
 DOCS = "doc_id long, text string, row string"
