@@ -9,7 +9,6 @@ from siteselect.functions.text import WS, first_number, parse_rent
 from siteselect.operators.lexicon import Lexicon
 from siteselect.operators.names import zone_named_in_text
 from siteselect.operators.stats import exact_median, null_profile
-from siteselect.operators.quantiles import global_exact_median
 
 RENT_COLUMNS = ("ad_id", "source_file", "row_no", "title", "rent_egp", "location", "area",
                 "property_type", "scraped_at", "url")
@@ -150,7 +149,7 @@ def rent_trend(usable: DataFrame) -> DataFrame:
 
 def city_median_rent_per_sqm(usable: DataFrame) -> DataFrame:
     """One row, ``city_median``: the median rent per m² over all usable listings."""
-    return global_exact_median(usable, "rent_per_sqm", out="city_median")
+    return exact_median(usable, [], "rent_per_sqm", out="city_median")
 
 
 def affordability_index(usable: DataFrame) -> DataFrame:

@@ -50,9 +50,13 @@ def with_payload(messages: DataFrame, id_field: Column | str) -> DataFrame:
     """
     # The parser ignores what follows a value. Between brackets and before an end mark, such a rest
     # breaks the array or moves the mark.
-    m = messages.withColumn("_w", F.expr("try_parse_json(concat('[', payload, ',true]'))"))
-    alone = F.expr("try_variant_get(_w, '$[1]', 'boolean')") & F.expr("try_variant_get(_w, '$[2]', 'variant') is null")
-    m = m.withColumn("_v", F.when(alone, F.expr("try_variant_get(_w, '$[0]', 'variant')"))).drop("_w")
+    def payload(held: Column) -> Column:
+        alone = F.try_variant_get(held, "$[1]", "boolean") & F.try_variant_get(held, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(held, "$[0]", "variant"))
+
+    parsed = F.array(F.expr("try_parse_json(concat('[', payload, ',true]'))"))
+    # Exploding it keeps the filters and fields that use the payload from parsing it again.
+    m = messages.select("*", F.explode(F.transform(parsed, payload)).alias("_v"))
     obj = F.expr("schema_of_variant(_v)").startswith("OBJECT")
     if isinstance(id_field, str):
         has_id = _json_type("_v", f"$.{id_field}") == "STRING"

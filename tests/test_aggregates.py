@@ -2,7 +2,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from siteselect.operators.quantiles import global_exact_median
 from siteselect.operators.stats import exact_median, null_profile
 from siteselect.plans import census as C
 from siteselect.plans import scoring as S
@@ -23,7 +22,7 @@ def test_exact_median_per_group_and_global(spark):
             groups.setdefault(k, []).append(v)
     assert got == {k: (len(v), brute.median(v)) for k, v in groups.items()}
     allv = [v for _, v in rows if v is not None]
-    assert global_exact_median(df.repartition(7), "v").first()[0] == brute.median(allv)
+    assert exact_median(df.repartition(7), [], "v").first()[0] == brute.median(allv)
 
 
 def test_null_profile(spark):
@@ -89,3 +88,13 @@ def test_current_listings(spark):
     got = {r["ad_id"]: r for r in current_listings(df).collect()}
     assert got["A"]["rent_egp"] == 120 and got["A"]["scrapes"] == 2 and got["A"]["url"] == "u2"
     assert got["B"]["scrapes"] == 1
+
+
+def test_median_of_a_group_over_many_slices(spark):
+    # One group has nearly all values; its middle lies in one slice of several.
+    hot = [("hot", i * 7919 % 5000, i % 3) for i in range(5000)]
+    df = spark.createDataFrame(hot + [("small", 1, 1), ("small", 4, 2)], "k string, v long, other int")
+    got = exact_median(df, ["k"], "v", count="n")
+    assert {tuple(r) for r in got.collect()} == {("hot", 5000, 2499.5), ("small", 2, 2.5)}
+    assert exact_median(df.where("false"), [], "v").collect()[0][0] is None
+    assert exact_median(df.where("false"), ["k"], "v").count() == 0
