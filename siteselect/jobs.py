@@ -446,7 +446,7 @@ def locate_listings(spark, root):
 def _registry(spark, root):
     t = _t(spark, root)
     index = ZoneIndex.build(t.zones)
-    names = t.directory_raw.select("web_scraper_order", F.col("listing_name").alias("name"))
+    names = t.directory_raw.select("web_scraper_order", F.col("listing_name").alias("name")).dropDuplicates(["web_scraper_order"])
     pharmacies = (locate_listings(spark, root).where("kind = 'pharmacies'").join(names, "web_scraper_order")
                   .select(F.lit("directory").alias("source"), F.col("web_scraper_order").alias("source_id"),
                           F.lit("pharmacy").alias("category"), "name", "zone_id"))

@@ -73,7 +73,7 @@ def locate_listings(raw: DataFrame, branches: DataFrame, known: DataFrame) -> Da
     last part of the path of the page that listed it.
     """
     kind = F.regexp_extract(F.regexp_replace("web_scraper_start_url", r"[?#].*", ""), r"^(?:[^/]*://)?[^/]*/(?:.*/)?([^/]+)/*$", 1)
-    by_branch = branches.where("zone_id is not null").select("web_scraper_order", F.col("zone_id").alias("_branch"))
+    by_branch = branches.where("zone_id is not null").select("web_scraper_order", F.col("zone_id").alias("_branch")).dropDuplicates(["web_scraper_order"])
     rows = raw.select("web_scraper_order", "address", F.nullif(kind, F.lit("")).alias("kind")).join(by_branch, "web_scraper_order", "left")
     pieces = F.split("address", rf"[,،]|(?:\A|(?<={WS}))-(?={WS}|\z)")
     named = (rows.where("_branch is null and address is not null")
