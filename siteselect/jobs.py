@@ -7,6 +7,8 @@ pieces of one job (zone index, lexicon, gazetteer) are built once per call.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,6 +267,17 @@ def population_grid(spark, root):
     return C.population_grid(_pixel_pop(_t(spark, root)))
 
 
+def heatmap_tiles(spark, root):
+    """Businesses of each category, people and night light per web map tile at zoom levels 10 to 16."""
+    t = _t(spark, root)
+    index = ZoneIndex.build(t.zones)
+    pixels = stored(I.pixels_in_zones(t.light_pixels, index), "located-pixels")
+    layers = [_map_pois(t, index).select(F.col("category").alias("layer"), "lon", "lat", F.lit(1.0).alias("value")),
+              C.redistribute_population(pixels, _zone_pop(t)).select(F.lit("population").alias("layer"), "lon", "lat", F.col("population").alias("value")),
+              pixels.where("radiance is not null").select(F.lit("nightlight").alias("layer"), "lon", "lat", F.greatest("radiance", F.lit(0.0)).alias("value"))]
+    return FT.heatmap_tiles(reduce(DataFrame.unionByName, layers))
+
+
 # ---- indicators and scoring ------------------------------------------------
 
 def zonal_nightlight(spark, root):
@@ -373,6 +386,13 @@ def recommend_for_requests(spark, root, requests: DataFrame):
     return S.recommend_for_requests(requests, feats, n, t.weight_sets)
 
 
+def rank_stability(spark, root):
+    """How far each zone's rank depends on weights, normalisation and the road classes that count."""
+    t = _t(spark, root)
+    roads = I.located_segments(t.road_segments, ZoneIndex.build(t.zones))
+    return S.rank_stability(_features(t)[0], materialize(I.road_accessibility(t.zones, roads, I.CAR_ACCESS)), t.weight_sets)
+
+
 def rank_locations(spark, root):
     t = _t(spark, root)
     feats, n, _ = _normalised(t)

@@ -6,6 +6,7 @@ are collapsed by the feature key (element, osmid), whose copies are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -170,6 +171,22 @@ def heatmap_grid(pois: DataFrame, cell_deg: float = 0.005) -> DataFrame:
             .agg(F.count("*").alias("points")))
 
 
+def heatmap_tiles(points: DataFrame, zooms: Sequence[int] = range(10, 17)) -> DataFrame:
+    """Number of points and sum of ``value`` in every web map tile, for each layer and zoom level.
+
+    ``points`` has ``layer``, ``lon``, ``lat`` and ``value``. They are added up once, in the tiles of the
+    deepest level. A tile further out covers four of the next level, so its sums come from those tiles.
+    """
+    deepest = max(zooms)
+    lat = F.radians("lat")
+    x = F.floor(2 ** deepest * (F.col("lon") + 180) / 360)
+    y = F.floor(2 ** deepest * (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2)
+    tiles = points.groupBy("layer", x.alias("x"), y.alias("y")).agg(F.count("*").alias("points"), F.sum("value").alias("value"))
+    return (tiles.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in zooms])))
+            .groupBy("layer", "zoom", *[F.expr(f"shiftright({c}, {deepest} - zoom)").alias(c) for c in "xy"])
+            .agg(F.sum("points").alias("points"), F.sum("value").alias("value")))
+
+
 def competitor_clustering(pois: DataFrame, lon0: float = 29.80, lat0: float = 31.10,
                           nx: int = 60, ny: int = 48, cell_deg: float = 0.005,
                           categories=CATEGORIES) -> DataFrame:

@@ -6,7 +6,9 @@ small dimension; Spark broadcasts these per-zone results where their size allows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import EARTH_RADIUS_M, KM_PER_DEGREE, centroid_sql, haversine_m, shoelace_area_sql
@@ -45,10 +47,22 @@ def located_segments(roads: DataFrame, index: ZoneIndex) -> DataFrame:
     return index.assign(s, lon="mlon", lat="mlat")
 
 
-def road_accessibility(zones: DataFrame, segs: DataFrame) -> DataFrame:
-    """Segments, road km and road km per km² in every zone."""
+# How much a kilometre of road counts for access by car; classes that are not listed count 1.
+CAR_ACCESS = {"motorway": 3.0, "trunk": 3.0, "primary": 3.0, "secondary": 2.0, "tertiary": 2.0, "footway": 0.0, "track": 0.0}
+
+
+def class_weight(weights: Mapping[str, float]) -> Column:
+    """The weight of a segment's road class; classes not in ``weights``, and null, have 1."""
+    weight = F.lit(1.0)
+    for highway, w in weights.items():
+        weight = F.when(F.col("highway") == highway, w).otherwise(weight)
+    return weight
+
+
+def road_accessibility(zones: DataFrame, segs: DataFrame, weights: Mapping[str, float] = {}) -> DataFrame:
+    """Segments, road km and road km per km² in every zone, each km times the weight of its road class."""
     agg = (segs.where(F.col("zone_id").isNotNull()).groupBy("zone_id")
-           .agg(F.count("*").alias("segments"), F.sum("km").alias("road_km")))
+           .agg(F.count("*").alias("segments"), F.sum(F.col("km") * class_weight(weights)).alias("road_km")))
     return (zones.select("zone_id", "area_km2").join(agg, "zone_id", "left")
             .select("zone_id", F.coalesce("segments", F.lit(0)).cast("bigint").alias("segments"),
                     F.coalesce("road_km", F.lit(0.0)).alias("road_km"),

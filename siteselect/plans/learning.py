@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import KM_PER_DEGREE
 from siteselect.plans.features import CATEGORIES
 from siteselect.plans.scoring import NORMALISED, score_expr, with_rank
-from siteselect.session import materialize
+from siteselect.session import materialize, stored
 
+# Sums in another order move a mean by rounding, which is far less than this.
+SAME_PLACE_KM = 1e-9
 WEIGHT_TERMS = ("intercept", "w1", "w2", "w3", "w4", "w5")
 
 
@@ -75,33 +76,59 @@ def _potential_margin(labelled: DataFrame, categories, l2: float) -> Column:
     return sum((t * float(w) for t, w in zip(terms, model.coefficients)), F.lit(float(model.intercept)))
 
 
+def _fit_without_each_district(rows: DataFrame, districts: list[str], terms: list[Column], l2: float) -> dict[str, list[float]]:
+    """The high-potential model fitted to all rows but those of a district, for each of ``districts``.
+
+    All models take their Newton steps together. A step is one job, which adds up the gradient and the
+    curvature of every model over its rows; only those sums reach the driver.
+    """
+    n = len(terms)
+    pairs = [(i, j) for i in range(n) for j in range(i + 1)]
+    penalty = np.diag([0.0] + [2 * l2] * (n - 1))
+    models = {d: np.zeros(n) for d in districts}
+    moving = set(districts)
+    while moving:
+        held = F.array(*[F.struct(F.lit(d).alias("d"), F.array(*map(F.lit, models[d].tolist())).alias("w")) for d in sorted(moving)])
+        fitted = (rows.select("district", F.col("high_potential").alias("y"), F.array(*terms).alias("x"), F.explode(held).alias("m"))
+                  .where(~F.col("district").eqNullSafe(F.col("m.d"))))
+        margin = sum((F.col("x")[i] * F.col("m.w")[i] for i in range(1, n)), F.col("m.w")[0])
+        fitted = fitted.select("m.d", "x", "y", (1 / (1 + F.exp(-margin))).alias("p"))
+        curve = F.col("p") * (1 - F.col("p"))
+        sums = fitted.groupBy("d").agg(
+            F.count("*").alias("rows"), F.array(*[F.sum(F.col("x")[i] * (F.col("p") - F.col("y"))) for i in range(n)]).alias("g"),
+            F.array(*[F.sum(F.col("x")[i] * F.col("x")[j] * curve) for i, j in pairs]).alias("h")).collect()
+        for r in sums:
+            h = np.zeros((n, n))
+            for (i, j), v in zip(pairs, r["h"]):
+                h[i, j] = h[j, i] = v / r["rows"]
+            step = np.linalg.solve(h + penalty, np.array(r["g"]) / r["rows"] + penalty @ models[r["d"]])
+            models[r["d"]] = models[r["d"]] - step
+            if np.abs(step).max() < 1e-9:
+                moving.remove(r["d"])
+    return {d: w.tolist() for d, w in models.items()}
+
+
 def validate_potential(normalised: DataFrame, outcomes: DataFrame, zones: DataFrame,
                        categories=CATEGORIES, l2: float = 0.005) -> DataFrame:
     """How well the high-potential model does in each district when fitted to all others.
 
     One row per district with labelled rows: log-loss, the log-loss of always giving the training
     rows' share of positives, and the area under the ROC curve (equal probabilities count half).
-    The three are null where the other districts lack one of the labels. There is one fit per
-    district, on rows of zones and categories, so the fits stay small.
+    The three are null where the other districts lack one of the labels.
     """
     rows = materialize(training_rows(normalised, outcomes).join(zones.select("zone_id", "district"), "zone_id"))
     label = F.col("high_potential")
     counts = {r["district"]: (r["n"], r["p"]) for r in
               rows.groupBy("district").agg(F.count("*").alias("n"), F.sum(label).alias("p")).collect()}
     total, positive = (sum(c[i] for c in counts.values()) for i in (0, 1))
-    scored = []
-    for district, (n, p) in counts.items():
-        share = (positive - p) / (total - n) if total > n else 0.0
-        known = 0 < share < 1
-        margin = (_potential_margin(rows.where(F.col("district") != district), categories, l2)
-                  if known else F.lit(None).cast("double"))
-        scored.append(rows.where(F.col("district") == district).select(
-            "district", label.alias("y"), margin.alias("m"), F.lit(share if known else None).cast("double").alias("s")))
-    if not scored:
-        return normalised.sparkSession.createDataFrame(
-            [], "district string, test_rows long, positives long, log_loss double, base_log_loss double, auc double")
+    shares = {d: (positive - p) / (total - n) for d, (n, p) in counts.items() if 0 < positive - p < total - n}
+    terms = [F.lit(1.0), *[F.col(c) for c in NORMALISED], *[(F.col("category") == c).cast("double") for c in categories]]
+    models = _fit_without_each_district(rows, list(shares), terms, l2)
+    known = rows.sparkSession.createDataFrame([(d, shares[d], w) for d, w in models.items()], "district string, s double, w array<double>")
+    margin = sum((t * F.col("w")[i] for i, t in enumerate(terms[1:], 1)), F.col("w")[0])
+    scored = rows.join(known, "district", "left").select("district", label.alias("y"), margin.alias("m"), "s")
     of_label = F.when(F.col("y") == 1, F.col("s")).otherwise(1 - F.col("s"))
-    levels = reduce(DataFrame.unionByName, scored).groupBy("district", "m").agg(
+    levels = scored.groupBy("district", "m").agg(
         F.count("*").alias("n"), F.sum("y").alias("p"), F.sum(-F.log(of_label)).alias("base"),
         F.sum(F.log1p(F.exp(F.when(F.col("y") == 1, -F.col("m")).otherwise(F.col("m"))))).alias("loss"))
     below = Window.partitionBy("district").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
@@ -124,65 +151,48 @@ def predict_potential(normalised: DataFrame, outcomes: DataFrame,
             .join(labels, ["zone_id", "category"], "left"))
 
 
-def kmeans_hotspots(pois: DataFrame, k: int = 5, seed: int = 7, ref_lat: float = 31.22,
-                    categories=CATEGORIES) -> DataFrame:
+def kmeans_hotspots(pois: DataFrame, k: int = 5, ref_lat: float = 31.22) -> DataFrame:
     """k-means clusters of business locations per category, largest first.
 
-    MLlib fits each category on coordinates in km. A few Lloyd steps written
-    as DataFrame aggregations then run until the assignment is stable, so
-    every centre is the mean of the points nearest to it (ties to the lower
-    cluster). k shrinks to the number of distinct points when there are fewer.
+    All categories move together, and businesses at one point are counted once. A round is one job: it
+    finds the nearest centre of every point (ties: the lower one) and returns the means, until no centre
+    moves. A category starts with the mean of its points. While it has fewer than ``k`` clusters, the
+    point furthest from its centre becomes a new one, so ``k`` shrinks to the number of distinct points.
     """
     kx = KM_PER_DEGREE * math.cos(math.radians(ref_lat))
-    pts = pois.select("category", (F.col("lon") * kx).alias("x"),
-                      (F.col("lat") * KM_PER_DEGREE).alias("y"))
-    out = []
-    for cat in categories:
-        p = pts.where(F.col("category") == cat).cache()
-        distinct = p.select("x", "y").distinct().count()
-        if distinct == 0:
-            p.unpersist()
-            continue
-        kk = min(k, distinct)
-        data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(p)
-        model = KMeans(k=kk, seed=seed, maxIter=100, tol=1e-9).fit(data)
-        centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        moved = True
-        while moved:  # sums in another order differ by rounding, far below a millimetre
-            new = _lloyd_step(p, centres)
-            moved = any(math.dist(a, b) > 1e-9 for a, b in zip(new, centres))
-            centres = new
-        assign = _assign(p, centres)
-        sizes = assign.groupBy("cid").agg(F.count("*").alias("size"),
-                                          F.avg("x").alias("cx"), F.avg("y").alias("cy"))
-        out.append(sizes.select(F.lit(cat).alias("category"), "cid", "cx", "cy", "size"))
-        p.unpersist()
-    spark = pois.sparkSession
-    if not out:
-        return spark.createDataFrame([], "category string, cluster_id int, center_lon double, "
-                                         "center_lat double, size bigint")
-    allc = out[0]
-    for o in out[1:]:
-        allc = allc.unionByName(o)
-    allc = allc.select("category", (F.col("cx") / kx).alias("center_lon"),
-                       (F.col("cy") / KM_PER_DEGREE).alias("center_lat"), "size")
+    points = stored(pois.groupBy("category", (F.col("lon") * kx).alias("x"), (F.col("lat") * KM_PER_DEGREE).alias("y"))
+                    .agg(F.count("*").alias("n")), "distinct-points")
+    centres = {r["category"]: [(r["x"], r["y"])] for r in _cluster_means(points.withColumn("c", F.lit(0)).withColumn("d", F.lit(0.0)))}
+    while True:
+        found: dict[str, list] = {}
+        for r in _cluster_means(_nearest_centre(points, centres)):
+            found.setdefault(r["category"], []).append(r)
+        moved = False
+        for category, clusters in found.items():
+            new = [(r["x"], r["y"]) for r in clusters]
+            far = max((r["far"] for r in clusters), key=lambda f: f["d"])
+            if len(new) < k and far["d"] > SAME_PLACE_KM ** 2:
+                new.append((far["x"], far["y"]))
+            old, centres[category] = centres[category], new
+            moved |= len(old) != len(new) or any(math.dist(a, b) > SAME_PLACE_KM for a, b in zip(old, new))
+        if not moved:
+            break
+    rows = [(category, r["x"] / kx, r["y"] / KM_PER_DEGREE, r["n"]) for category, clusters in found.items() for r in clusters]
+    clusters = pois.sparkSession.createDataFrame(rows, "category string, center_lon double, center_lat double, size bigint")
     w = Window.partitionBy("category").orderBy(F.col("size").desc(), F.col("center_lon").asc())
-    return allc.select("category", F.row_number().over(w).cast("int").alias("cluster_id"),
-                       "center_lon", "center_lat", "size")
+    return clusters.select("category", F.row_number().over(w).cast("int").alias("cluster_id"), "center_lon", "center_lat", "size")
 
 
-def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(x).alias("x"), F.lit(y).alias("y"))
-                    for i, (x, y) in enumerate(centres)])
-    d = F.transform(arr, lambda c: F.struct(
-        (F.pow(F.col("x") - c["x"], 2) + F.pow(F.col("y") - c["y"], 2)).alias("d"), c["i"].alias("i")))
-    return points.withColumn("cid", F.array_min(d)["i"])
+def _nearest_centre(points: DataFrame, centres: dict[str, list[tuple[float, float]]]) -> DataFrame:
+    """Add to each point the number ``c`` of its category's nearest centre and the squared distance ``d``."""
+    table = points.sparkSession.createDataFrame(list(centres.items()), "category string, centres array<struct<x double, y double>>")
+    away = F.transform("centres", lambda c, i: F.struct(
+        (F.pow(F.col("x") - c["x"], 2) + F.pow(F.col("y") - c["y"], 2)).alias("d"), i.alias("c")))
+    return points.join(table, "category").select("category", "x", "y", "n", F.array_min(away).alias("a")).select("category", "x", "y", "n", "a.*")
 
 
-def _lloyd_step(points: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float]]:
-    rows = (_assign(points, centres).groupBy("cid")
-            .agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect())
-    new = list(centres)
-    for r in rows:
-        new[r["cid"]] = (float(r["x"]), float(r["y"]))
-    return new
+def _cluster_means(assigned: DataFrame) -> list[Row]:
+    """Size, mean and furthest point of every cluster, in the order of their numbers."""
+    mean = [(F.sum(F.col(v) * F.col("n")) / F.sum("n")).alias(v) for v in "xy"]
+    clusters = assigned.groupBy("category", "c").agg(F.sum("n").alias("n"), *mean, F.max(F.struct("d", "x", "y")).alias("far"))
+    return sorted(clusters.collect(), key=lambda r: (r["category"], r["c"]))

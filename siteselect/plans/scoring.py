@@ -1,13 +1,15 @@
 """Normalising indicators, scoring zones, ranking and recommending.
 
 score = w1·population + w2·light + w3·access − w4·rent − w5·competitors, on
-indicators min-max normalised within each business category. The zone and
+indicators normalised within each business category. The zone and
 category table has one row per zone and category, a bounded dimension, and
 the weight sets are a handful of scenarios.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,21 +17,20 @@ INDICATORS = ("population_density", "nightlight", "accessibility", "rent_cost",
 NORMALISED = ("n_population", "n_light", "n_access", "n_rent", "n_competitors")
 
 
-def normalize_indicators(features: DataFrame, by: str = "category") -> DataFrame:
-    """Min-max normalisation of the five indicators within each ``by`` group.
+def normalize_indicators(features: DataFrame, by: str = "category", method: str = "min-max") -> DataFrame:
+    """The five indicators on a common scale within each ``by`` group.
 
-    A constant indicator becomes 0. Group minima and maxima are one grouped
-    aggregate joined back, reduced map-side.
+    ``min-max`` maps a group's values to 0..1, ``z-score`` to their distance from the mean in
+    population standard deviations. A constant indicator becomes 0. The group figures are one
+    grouped aggregate joined back, reduced map-side.
     """
+    origin, unit = {"min-max": (F.min, lambda c: F.max(c) - F.min(c)), "z-score": (F.avg, F.stddev_pop)}[method]
     stats = features.groupBy(by).agg(
-        *[F.min(c).alias(f"_lo_{c}") for c in INDICATORS],
-        *[F.max(c).alias(f"_hi_{c}") for c in INDICATORS])
-    j = features.join(F.broadcast(stats), by)
-    cols = []
-    for c, n in zip(INDICATORS, NORMALISED):
-        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
-        cols.append(F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo)).alias(n))
-    return j.select("zone_id", by, *cols)
+        *[origin(c).alias(f"_from_{c}") for c in INDICATORS],
+        *[F.when(F.max(c) != F.min(c), unit(c)).alias(f"_unit_{c}") for c in INDICATORS])
+    cols = [F.coalesce((F.col(c) - F.col(f"_from_{c}")) / F.col(f"_unit_{c}"), F.lit(0.0)).alias(n)
+            for c, n in zip(INDICATORS, NORMALISED)]
+    return features.join(F.broadcast(stats), by).select("zone_id", by, *cols)
 
 
 def terms(w: list[Column]) -> list[Column]:
@@ -92,14 +93,32 @@ def score_scenarios(normalised: DataFrame, weight_sets: DataFrame,
                     (F.col("baseline_rank") - F.col("rank")).cast("int").alias("rank_change")))
 
 
-def _scenario_scores(normalised: DataFrame, ws: DataFrame) -> DataFrame:
+def rank_stability(features: DataFrame, weighted_access: DataFrame, weight_sets: DataFrame, top: int = 10) -> DataFrame:
+    """How a zone's rank in its category depends on weights, normalisation and the roads that count.
+
+    Every weight set is applied to both normalisations of two feature tables: ``features`` as it is,
+    and with the accessibility of ``weighted_access`` (``zone_id``, ``road_km_per_km2``).
+    ``top10_share`` is the share of these settings in which the zone is among the ``top`` best.
+    """
+    other = features.drop("accessibility").join(
+        weighted_access.select("zone_id", F.col("road_km_per_km2").alias("accessibility")), "zone_id")
+    settings = [normalize_indicators(f, method=method).withColumn("setting", F.lit(f"{roads}, {method}"))
+                for roads, f in (("all roads", features), ("weighted roads", other)) for method in ("min-max", "z-score")]
+    ws = weight_sets.select("scenario_id", *[f"w{i}" for i in range(1, 6)])
+    scores = _scenario_scores(reduce(DataFrame.unionByName, settings), ws, "setting")
+    return (with_rank(scores, ["scenario_id", "setting", "category"]).groupBy("zone_id", "category")
+            .agg(F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"), F.avg("rank").alias("mean_rank"),
+                 F.avg((F.col("rank") <= top).cast("int")).alias("top10_share")))
+
+
+def _scenario_scores(normalised: DataFrame, ws: DataFrame, *keep: str) -> DataFrame:
     # The weight sets are a short list of scenarios; each zone row is scored
     # under all of them by exploding an array of the scenarios' weights.
     arr = ws.select(F.collect_list(F.struct("scenario_id", *[f"w{i}" for i in range(1, 6)]))
                     .alias("s")).select("s").scalar()
     e = normalised.select("*", F.explode(arr).alias("_s"))
     w = [F.col(f"_s.w{i}") for i in range(1, 6)]
-    return e.select(F.col("_s.scenario_id").alias("scenario_id"), "zone_id", "category",
+    return e.select(F.col("_s.scenario_id").alias("scenario_id"), "zone_id", "category", *keep,
                     score_expr(w).alias("score"))
 
 
