@@ -211,6 +211,17 @@ def unify_rent_sources(spark, root):
                                 R.clean_feed_listings(parse_rents(t.feed_messages)[0], lexicon))
 
 
+def fair_rent(spark, root):
+    """What each current advert should cost for its zone, type and size."""
+    return R.fair_rent(R.usable_listings(upsert_rent_listings(spark, root), _t(spark, root).zones))
+
+
+def premises_shortlist(spark, root):
+    """The cheapest advertised premises in each category's ten best zones."""
+    best = materialize(rank_locations(spark, root))
+    return R.premises_shortlist(best, R.usable_listings(unify_rent_sources(spark, root), _t(spark, root).zones))
+
+
 def export_rent_workbooks(spark, root):
     """Cleaned rent listings written as workbooks per district of their zone.
 
@@ -308,6 +319,12 @@ def service_gaps(spark, root):
     return I.service_gaps(materialize(_pixel_pop(t)), _map_pois(t))
 
 
+def plan_branches(spark, root):
+    """Ten new branches of each category where they reach the most people who have none nearby."""
+    t = _t(spark, root)
+    return I.plan_branches(_pixel_pop(t), _map_pois(t))
+
+
 def validate_zone_geometry(spark, root):
     return I.validate_zone_geometry(_t(spark, root).zones)
 
@@ -451,6 +468,12 @@ def feed_health(spark, root):
     return FD.feed_health(_t(spark, root).feed_messages)
 
 
+def business_turnover(spark, root):
+    """Businesses that each zone gains and loses per month and category."""
+    t = _t(spark, root)
+    return FD.business_turnover(FD.ingest_place_feed(t.feed_messages), ZoneIndex.build(t.zones))
+
+
 def approx_distinct_places_by_zone(spark, root):
     t = _t(spark, root)
     return FD.approx_distinct_places_by_zone(t.feed_messages, ZoneIndex.build(t.zones))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteselect.operators.spatial import ZoneIndex
 from siteselect.plans.features import CATEGORIES
+from siteselect.session import stored
 from siteselect.sources.feed import (
     event_time, latest_place_state, parse_places, topic_id_is_string, with_payload)
 
@@ -69,3 +70,39 @@ def approx_distinct_places_by_zone(messages: DataFrame, index: ZoneIndex,
     r = index.assign(r.select("place_id", F.col("lng").alias("lon"), "lat"))
     return (r.where(F.col("zone_id").isNotNull()).groupBy("zone_id")
             .agg(F.approx_count_distinct("place_id", rsd).alias("approx_places")))
+
+
+def business_turnover(records: DataFrame, index: ZoneIndex, categories=CATEGORIES) -> DataFrame:
+    """Operating businesses per zone, category and month, with those gained and lost since the month before.
+
+    ``records`` are typed place records; months are those in which one was updated. A place's state at the
+    end of a month is its newest record until then, and its position the newest one known. Records are
+    first reduced to one row per place and month, so a place with very many messages is no burden. Only
+    changes of state are counted; adding them up over the months gives the operating businesses. A zone and
+    category without businesses gives a row only in the month that it lost the last one.
+    """
+    order = F.struct("updated_at", "broker_ts", "kafka_partition", "kafka_offset").alias("o")
+    located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    monthly = stored(
+        records.where("updated_at is not null").groupBy("place_id", F.trunc("updated_at", "month").alias("month"))
+        .agg(F.max(F.struct(order, "category", "business_status")).alias("r"),
+             F.max(F.when(located, F.struct(order, "lat", "lng"))).alias("at")), "monthly-states")
+    months = monthly.agg(F.array_sort(F.collect_set("month")).alias("m")).select("m").scalar()
+    by_month = Window.partitionBy("place_id").orderBy("month")
+    placed = monthly.withColumn("at", F.last("at", ignorenulls=True).over(by_month)).select(
+        "place_id", "month", "r.category", "r.business_status", F.col("at.lng").alias("lon"), "at.lat")
+    runs = (F.col("business_status") == "OPERATIONAL") & F.col("category").isin(*categories) & F.col("zone_id").isNotNull()
+    states = index.assign(placed).select("place_id", "month", F.when(runs, F.struct("zone_id", "category")).alias("now"))
+    change = states.withColumn("before", F.lag("now").over(by_month)).where(~F.col("now").eqNullSafe(F.col("before")))
+    counted = (change.select("month", F.explode(F.array(F.struct(F.col("now").alias("s"), F.lit(1).alias("g"), F.lit(0).alias("l")),
+                                                        F.struct(F.col("before").alias("s"), F.lit(0).alias("g"), F.lit(1).alias("l")))).alias("c"))
+               .where("c.s is not null").groupBy("c.s.zone_id", "c.s.category", "month")
+               .agg(F.sum("c.g").alias("g"), F.sum("c.l").alias("l")))
+    every = counted.select("zone_id", "category").distinct().withColumn("month", F.explode(months))
+    so_far = Window.partitionBy("zone_id", "category").orderBy("month")
+    gained, lost = (F.coalesce(c, F.lit(0)) for c in ("g", "l"))
+    later = F.col("month") > F.get(months, 0)
+    return (every.join(counted, ["zone_id", "category", "month"], "left")
+            .select("zone_id", "category", "month", F.sum(gained - lost).over(so_far).alias("operating"),
+                    F.when(later, gained).alias("gained"), F.when(later, lost).alias("lost"))
+            .where("operating > 0 or lost > 0"))

@@ -7,6 +7,7 @@ small dimension; Spark broadcasts these per-zone results where their size allows
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,32 @@ from pyspark.sql import functions as F
 from siteselect.functions.geometry import EARTH_RADIUS_M, KM_PER_DEGREE, centroid_sql, haversine_m, shoelace_area_sql
 from siteselect.operators.spatial import ZoneIndex, without_site_near
 from siteselect.plans.features import CATEGORIES
+from siteselect.session import stored
+
+
+@dataclass(frozen=True)
+class SiteGrid:
+    """Possible sites: the centres of ``columns`` x ``rows`` cells of ``step`` degrees from a south-west corner."""
+
+    lon: float = 29.80
+    lat: float = 31.10
+    columns: int = 60
+    rows: int = 48
+    step: float = 0.005
+
+    def centre(self, i, j):
+        """Longitude and latitude of the site in column ``i`` and row ``j``, as numbers or columns."""
+        return self.lon + (i + 0.5) * self.step, self.lat + (j + 0.5) * self.step
+
+    def sites_within(self, radius_m: float) -> Column:
+        """The sites (``i``, ``j``) within ``radius_m`` of the point ``lon``, ``lat``, in order."""
+        cells = radius_m / (KM_PER_DEGREE * 1000 * self.step) * 1.01
+        wide = cells / F.cos(F.radians(F.least(F.abs("lat") + cells * self.step, F.lit(89.0))))
+        column, row = (F.col("lon") - self.lon) / self.step - 0.5, (F.col("lat") - self.lat) / self.step - 0.5
+        near = F.flatten(F.transform(F.sequence(F.floor(column - wide), F.ceil(column + wide)), lambda i: F.transform(
+            F.sequence(F.floor(row - cells), F.ceil(row + cells)), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+        return F.filter(near, lambda s: s["i"].between(0, self.columns - 1) & s["j"].between(0, self.rows - 1)
+                        & (haversine_m(F.col("lon"), F.col("lat"), *self.centre(s["i"], s["j"])) <= radius_m))
 
 
 def pixels_in_zones(pixels: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -115,6 +142,36 @@ def service_gaps(pixel_population: DataFrame, pois: DataFrame, radius_m: float =
                     F.when(F.col("population") != 0, gap / F.col("population")).alias("unserved_share")))
 
 
+def plan_branches(pixel_population: DataFrame, pois: DataFrame, steps: int = 10, radius_m: float = 500.0,
+                  grid: SiteGrid = SiteGrid(), categories=CATEGORIES) -> DataFrame:
+    """Where to open new branches of each category, one after another, to reach most people without one.
+
+    Each step takes the site of ``grid`` with the most people within ``radius_m`` who have no business of the
+    category there yet; ties go to the lower column, then the lower row. It ends early when no site reaches
+    anyone. People who are reached by the same sites are added up first. There are only so many such groups
+    on a grid, so the steps work on a small table, however many pixels there are.
+    """
+    people = pixel_population.select("lon", "lat", F.col("population").cast("decimal(20,6)").alias("people"),
+                                     F.explode(F.array(*[F.lit(c) for c in categories])).alias("category"))
+    groups = stored(without_site_near(people, pois, "category", radius_m)
+                    .groupBy("category", grid.sites_within(radius_m).alias("sites")).agg(F.sum("people").alias("people")), "unserved-people")
+    left = {r["category"]: r["people"] for r in groups.groupBy("category").agg(F.sum("people").alias("people")).collect()}
+    plan = []
+    for step in range(1, steps + 1):
+        reach = groups.select("category", "people", F.explode("sites").alias("s")).groupBy("category", "s").agg(F.sum("people").alias("people"))
+        best = (reach.where("people > 0").groupBy("category")
+                .agg(F.max(F.struct("people", (-F.col("s.i")).alias("i"), (-F.col("s.j")).alias("j"))).alias("b")).select("category", "b.*").collect())
+        if not best:
+            break
+        served = F.lit(False)
+        for category, gained, i, j in best:
+            left[category] -= gained
+            plan.append((category, step, *grid.centre(-i, -j), float(gained), float(left[category])))
+            served |= (F.col("category") == category) & F.exists("sites", lambda s: (s["i"] == -i) & (s["j"] == -j))
+        groups = groups.where(~served)
+    return pois.sparkSession.createDataFrame(plan, "category string, step int, lon double, lat double, gained double, unserved_left double")
+
+
 def build_zone_features(zones: DataFrame, density: DataFrame, light: DataFrame,
                         access: DataFrame, zone_rent: DataFrame, city_median: DataFrame,
                         pois: DataFrame, categories=CATEGORIES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from siteselect.functions.text import WS, first_number, parse_rent
 from siteselect.operators.lexicon import Lexicon
 from siteselect.operators.names import zone_named_in_text
 from siteselect.operators.stats import exact_median, null_profile
+from siteselect.session import stored
 
 RENT_COLUMNS = ("ad_id", "source_file", "row_no", "title", "rent_egp", "location", "area",
                 "property_type", "scraped_at", "url")
@@ -162,6 +164,64 @@ def affordability_index(usable: DataFrame) -> DataFrame:
                        (city_median / F.col("median_rent_per_sqm")).alias("affordability"))
 
 
+def fair_rent(usable: DataFrame) -> DataFrame:
+    """What each advert should cost for its zone, type and floor area, and its rent over that.
+
+    ln(rent) = zone constant + type constant + b * ln(area), fitted to all priced adverts by least squares.
+    ``usable`` has one row per advert. The zone constants are eliminated within Spark, so what reaches the
+    driver are sums for pairs of property types, however many adverts and zones there are.
+    """
+    adverts = stored(usable.where("rent_egp > 0").select(
+        "ad_id", "zone_id", "property_type", "rent_egp", F.ln("area_sqm").alias("a"), F.ln("rent_egp").alias("y")), "priced-adverts")
+    cells = adverts.groupBy("zone_id", "property_type").agg(
+        F.count("*").cast("double").alias("n"), F.sum("a").alias("a"), F.sum("y").alias("y"),
+        F.sum(F.col("a") * F.col("a")).alias("aa"), F.sum(F.col("a") * F.col("y")).alias("ay"))
+    zones = cells.groupBy("zone_id").agg(*[F.sum(c).alias(f"zone_{c}") for c in ("n", "a", "y")])
+    in_zone = stored(cells.join(zones, "zone_id"), "rents-by-type")
+    # Sums of products of deviations from the zone's mean: of a type with the others, ln(area) and ln(rent).
+    types = in_zone.groupBy("property_type").agg(
+        F.sum("n").alias("n"), *[F.sum(F.col(c) - F.col("n") * F.col(f"zone_{c}") / F.col("zone_n")).alias(c) for c in ("a", "y")],
+        *[F.sum(F.col(f"a{c}") - F.col("a") * F.col(f"zone_{c}") / F.col("zone_n")).alias(f"a{c}") for c in ("a", "y")],
+        F.sum("aa").alias("raw")).collect()
+    other = in_zone.select("zone_id", F.col("property_type").alias("other"), F.col("n").alias("m"))
+    shared = (in_zone.join(other, "zone_id").groupBy("property_type", "other")
+              .agg(F.sum(F.col("n") * F.col("m") / F.col("zone_n")).alias("s")).collect())
+    at = {r["property_type"]: i for i, r in enumerate(types)}
+    last = len(types)
+    products, target = np.zeros((last + 1, last + 1)), np.zeros(last + 1)
+    for i, r in enumerate(types):
+        products[i, i] = r["n"]
+        products[i, last] = products[last, i] = r["a"]
+        products[last, last] += r["aa"]
+        target[i] = r["y"]
+        target[last] += r["ay"]
+    for r in shared:
+        products[at[r["property_type"]], at[r["other"]]] -= r["s"]
+    # Constants that the adverts leave open show as values of zero, but for rounding; they are set to 0.
+    values, vectors = np.linalg.eigh(products)
+    kept = values > 1e-12 * sum(r["n"] + r["raw"] for r in types)
+    fit = vectors[:, kept] @ ((vectors[:, kept].T @ target) / values[kept])
+    constants = adverts.sparkSession.createDataFrame([(t, float(fit[i])) for t, i in at.items()], "type string, constant double")
+    priced = (adverts.join(constants, F.col("property_type").eqNullSafe(F.col("type")))
+              .withColumn("own", F.col("constant") + float(fit[last]) * F.col("a")))
+    level = priced.groupBy("zone_id").agg(F.avg(F.col("y") - F.col("own")).alias("zone_level"))
+    return (priced.join(level, "zone_id").withColumn("expected_rent", F.exp(F.col("own") + F.col("zone_level")))
+            .select("ad_id", "zone_id", "rent_egp", "expected_rent", (F.col("rent_egp") / F.col("expected_rent")).alias("ratio")))
+
+
+def premises_shortlist(best: DataFrame, usable: DataFrame, picks: int = 5) -> DataFrame:
+    """The ``picks`` cheapest adverts per m² in every zone of ``best`` (``category``, ``rank``, ``zone_id``).
+
+    ``usable`` has one row per advert. Each zone's adverts are chosen once, for all categories that list
+    it. Ties go to the ad_id first in code point order.
+    """
+    cheapest = Window.partitionBy("zone_id").orderBy("rent_per_sqm", "ad_id")
+    chosen = (usable.join(best.select("zone_id").distinct(), "zone_id", "left_semi")
+              .withColumn("pick", F.row_number().over(cheapest)).where(F.col("pick") <= picks))
+    return (best.select("category", F.col("rank").alias("zone_rank"), "zone_id").join(chosen, "zone_id")
+            .select("category", "zone_rank", "pick", "zone_id", "ad_id", "source", "rent_egp", "rent_per_sqm", "location"))
+
+
 def approx_rent_quantiles(usable: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of rent per m² per zone from a bounded-memory sketch."""
     q = F.percentile_approx("rent_per_sqm", [0.25, 0.5, 0.75], accuracy)
