@@ -319,6 +319,12 @@ def service_gaps(spark, root):
     return I.service_gaps(materialize(_pixel_pop(t)), _map_pois(t))
 
 
+def trade_areas(spark, root):
+    """How many people have each business as the nearest of its category."""
+    t = _t(spark, root)
+    return I.trade_areas(_pixel_pop(t), stored(_map_pois(t), "businesses"))
+
+
 def plan_branches(spark, root):
     """Ten new branches of each category where they reach the most people who have none nearby."""
     t = _t(spark, root)

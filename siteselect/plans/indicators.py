@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import EARTH_RADIUS_M, KM_PER_DEGREE, centroid_sql, haversine_m, shoelace_area_sql
+from siteselect.operators.nearest import nearest_site
 from siteselect.operators.spatial import ZoneIndex, without_site_near
 from siteselect.plans.features import CATEGORIES
 from siteselect.session import stored
@@ -142,6 +143,23 @@ def service_gaps(pixel_population: DataFrame, pois: DataFrame, radius_m: float =
                     F.when(F.col("population") != 0, gap / F.col("population")).alias("unserved_share")))
 
 
+def trade_areas(pixel_population: DataFrame, pois: DataFrame) -> DataFrame:
+    """People for whom each business is the nearest of its category, and their mean distance to it.
+
+    Ties go to the lower osmid, then to the element first in code point order. A business without
+    customers has no mean distance.
+    """
+    categories = [r["category"] for r in pois.select("category").distinct().collect()]
+    people = stored(pixel_population.groupBy("lon", "lat").agg(F.sum("population").alias("population")), "people")
+    sites = pois.select("category", "lon", "lat", F.struct("osmid", "element").alias("site"))
+    everyone = people.select("lon", "lat", F.explode(F.array(*map(F.lit, categories)).cast("array<string>")).alias("category"))
+    served = (nearest_site(everyone, sites, "category", "site").join(people, ["lon", "lat"]).groupBy("category", "site")
+              .agg(F.sum("population").alias("customers"), F.sum(F.col("population") * F.col("distance_m")).alias("metres")))
+    return (sites.join(served, ["category", "site"], "left")
+            .select("site.element", "site.osmid", "category", F.coalesce("customers", F.lit(0.0)).alias("customers"),
+                    F.when(F.col("customers") > 0, F.col("metres") / F.col("customers")).alias("mean_distance_m")))
+
+
 def plan_branches(pixel_population: DataFrame, pois: DataFrame, steps: int = 10, radius_m: float = 500.0,
                   grid: SiteGrid = SiteGrid(), categories=CATEGORIES) -> DataFrame:
     """Where to open new branches of each category, one after another, to reach most people without one.

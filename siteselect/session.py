@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,8 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in a local test session, a fresh
-    local folder is created and registered as the checkpoint folder.
+    folder). When neither is set, a local session gets a fresh local folder.
+    On a cluster that is an error, since executors don't share local folders.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="siteselect-")
     sc.setCheckpointDir(local)
     return local

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from brute import haversine_m
+from siteselect.operators import nearest
 from siteselect.operators.spatial import ZoneIndex
 from siteselect.plans import feed as FD
 from siteselect.plans import indicators as I
@@ -94,3 +95,23 @@ def test_branches_are_planned_greedily(spark):
     got = I.plan_branches(spark.createDataFrame(pixels, "lon double, lat double, population double"),
                           spark.createDataFrame(shops, "category string, lon double, lat double"), 8, grid=grid, categories=("cafe", "gym"))
     assert sorted(map(tuple, got.collect())) == [w for w in wanted if w[1] <= 8]
+
+
+def test_trade_areas_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PAIRS", 30)
+    pick = random.Random(11)
+    pixels = [(pick.uniform(29.8, 30.1), pick.uniform(31.1, 31.3), pick.random()) for _ in range(150)] + [(-70.0, -50.0, 2.0)]
+    crowd = [("cafe", pick.gauss(29.9, 0.0005), pick.gauss(31.2, 0.0005)) for _ in range(120)]
+    spots = [*crowd, *crowd[:9], *[("gym", pick.uniform(29.8, 30.1), pick.uniform(31.1, 31.3)) for _ in range(25)], ("bank", 100.0, 80.0)]
+    shops = [(*s, 1000 - i // 2, ("way", "node")[i % 2]) for i, s in enumerate(spots)]
+    wanted = {(s[4], s[3], s[0]): [0.0, 0.0] for s in shops}
+    for category in ("cafe", "gym", "bank"):
+        for lon, lat, people in pixels:
+            metres, osmid, element = min((haversine_m((lon, lat), s[1:3]), s[3], s[4]) for s in shops if s[0] == category)
+            wanted[element, osmid, category][0] += people
+            wanted[element, osmid, category][1] += people * metres
+    schema = "category string, lon double, lat double, osmid long, element string"
+    people = spark.createDataFrame(pixels, "lon double, lat double, population double")
+    got = I.trade_areas(people, spark.createDataFrame(shops, schema)).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == {k: (pytest.approx(n), pytest.approx(m / n) if n else None) for k, (n, m) in wanted.items()}
+    assert I.trade_areas(people, spark.createDataFrame([], schema)).count() == 0
