@@ -8,6 +8,7 @@ compared one by one; the others are split and looked at again.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -51,7 +52,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, key: str, site: str) -> Da
     for level in range(LAST_LEVEL + 1):
         edge = width / 4 ** level
         centres = [F.lit(start) + (F.col(c) + 0.5) * edge for c, start in (("ax", west), ("ay", south), ("bx", west), ("by", south))]
-        spread = 2 * edge * METRES_A_DEGREE  # no point is further from the centre of its cell than an edge
+        spread = math.sqrt(2) * edge * METRES_A_DEGREE  # both cells' centres are at most half a diagonal from their points
         least = F.min("apart").over(Window.partitionBy(key, "ax", "ay"))
         few = (F.col("na") * F.col("nb") <= PAIRS) | F.lit(level == LAST_LEVEL)
         pairs = stored(pairs.withColumn("apart", haversine_m(*centres)).withColumn("least", least)
