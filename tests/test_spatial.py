@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from siteselect.functions.geometry import centroid, edges_sql, inside_sql
 from siteselect.operators.radius import neighbour_counts
+from siteselect.operators import spatial
 from siteselect.operators.spatial import ZoneIndex, nearest_segment
 
 import brute
@@ -124,3 +125,26 @@ def test_nearest_segment_equals_brute_force(spark):
             assert got[i] == (None, None)
         else:
             assert got[i][0] == sid and abs(got[i][1] - d) < 1e-6
+
+
+def test_dense_segments_are_searched_close_by(spark, monkeypatch):
+    rnd = random.Random(9)
+    segs = []
+    for j in range(600):
+        x, y = 29.9 + rnd.random() * 0.002, 31.2 + rnd.random() * 0.002
+        segs.append((j, "track", x, y, x + rnd.choice((0, 1e-13, 0.0004, -0.003)), y + rnd.choice((0, 0.0003, -0.002))))
+    segs += [(600 + j, "track", *s[2:]) for j, s in enumerate(segs[:50])]
+    sites = [(i, 29.8985 + rnd.random() * 0.005, 31.1985 + rnd.random() * 0.005) for i in range(150)]
+    reached, search = [], spatial._segments_within
+    monkeypatch.setattr(spatial, "_segments_within", lambda p, s, reach_m: reached.append(reach_m) or search(p, s, reach_m))
+    g = spark.createDataFrame(segs, "segment_id long, highway string, lon1 double, lat1 double, lon2 double, lat2 double")
+    found = nearest_segment(spark.createDataFrame(sites, "site long, lon double, lat double"), g, 200.0).collect()
+    assert reached == sorted(reached) and reached[0] <= 50 and reached[-1] == 200
+    assert len(found) == len(sites)
+    for r in found:
+        away = {s[0]: brute.segment_distance_m((r["lon"], r["lat"]), s[2:]) for s in segs}
+        least = min(away.values())
+        if least > 200:
+            assert r["segment_id"] is None
+        else:
+            assert abs(r["distance_m"] - least) < 1e-6 and away[r["segment_id"]] - least < 1e-6 and r["segment_id"] < 600
