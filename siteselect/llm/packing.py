@@ -17,7 +17,7 @@ import json
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -38,6 +38,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, part int, nth long"
 
 
+class Remembered(dict):
+    """Ids by word; those of a new word are made by ``encode`` and kept while there is room."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) < REMEMBERED and len(word) < 40:
+            self[word] = ids
+        return ids
+
+
 class ByteTokenizer:
     """Token ids of texts as little-endian 32-bit integers, by the vocabulary of a byte-level BPE.
 
@@ -53,21 +66,17 @@ class ByteTokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte[c] for c in k): v for k, v in spec["model"]["vocab"].items() if k not in special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.known: dict[str, bytes] = {}
+        self.after_space = Remembered(lambda word: self._encoded(f" {word}"))
 
-    def _new(self, text: str) -> bytes:
-        ids = np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        if len(self.known) < REMEMBERED and len(text) < 40:
-            self.known[text] = ids
-        return ids
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids of a text, four bytes each; special strings in it are special tokens."""
         if re.search(r"\s\s", text) or not text.strip():
-            return self._new(text)
+            return self._encoded(text)
         first, *rest = text.split(" ")
-        known = self.known
-        return b"".join([known.get(w) or self._new(w) for w in ([first] if first else []) + [f" {w}" for w in rest]])
+        return (self._encoded(first) if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
 
 
 @cache
