@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -185,10 +186,13 @@ def kmeans_hotspots(pois: DataFrame, k: int = 5, ref_lat: float = 31.22) -> Data
 
 def _nearest_centre(points: DataFrame, centres: dict[str, list[tuple[float, float]]]) -> DataFrame:
     """Add to each point the number ``c`` of its category's nearest centre and the squared distance ``d``."""
-    table = points.sparkSession.createDataFrame(list(centres.items()), "category string, centres array<struct<x double, y double>>")
+    # From an Arrow table Spark knows how small this is. Otherwise it would send all points around instead.
+    rows = [{"category": category, "centres": [{"x": x, "y": y} for x, y in places]} for category, places in centres.items()]
+    kind = pa.schema([("category", pa.string()), ("centres", pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))])
+    table = points.sparkSession.createDataFrame(pa.Table.from_pylist(rows, kind))
     away = F.transform("centres", lambda c, i: F.struct(
         (F.pow(F.col("x") - c["x"], 2) + F.pow(F.col("y") - c["y"], 2)).alias("d"), i.alias("c")))
-    return points.join(table, "category").select("category", "x", "y", "n", F.array_min(away).alias("a")).select("category", "x", "y", "n", "a.*")
+    return points.join(F.broadcast(table), "category").select("category", "x", "y", "n", F.array_min(away).alias("a")).select("category", "x", "y", "n", "a.*")
 
 
 def _cluster_means(assigned: DataFrame) -> list[Row]:

@@ -13,6 +13,7 @@ from siteselect.plans import features as FT
 from siteselect.plans import indicators as I
 from siteselect.plans import learning as L
 from siteselect.plans import scoring as S
+from siteselect.session import stored
 
 
 def test_tiles_of_every_zoom_level(spark):
@@ -100,3 +101,9 @@ def test_models_without_a_district_equal_separate_fits(spark):
         p = 1 / (1 + np.exp(-x @ w))
         # At the best fit the gradient of the mean log-loss with its penalty is zero.
         assert np.abs(x.T @ (p - y) / len(y) + 2 * 0.01 * np.array([0, *w[1:]])).max() < 1e-8
+
+
+def test_centres_go_to_the_points(spark):
+    points = stored(spark.createDataFrame([("cafe", 1.0, 2.0, 1)], "category string, x double, y double, n long"), "points")
+    plan = L._nearest_centre(points, {"cafe": [(0.0, 0.0)]})._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan
