@@ -17,7 +17,8 @@ import io
 import os
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -133,8 +134,11 @@ def ingest_workbooks(spark: SparkSession, path: str, columns: list[str]) -> Data
     return files.mapInPandas(parse, schema)
 
 
-def workbook_bytes(header: list[str], rows: list[list[object]]) -> bytes:
-    """A minimal XLSX file with one sheet of inline-string cells."""
+def workbook_bytes(header: list[str], rows: Iterable[Sequence[object]]) -> bytes:
+    """A minimal XLSX file with one sheet of inline-string cells.
+
+    Each row is compressed as it comes, so ``rows`` may be more than memory holds.
+    """
     def cell(ref: str, v: object) -> str:
         if v is None or (isinstance(v, float) and pd.isna(v)):
             return ""
@@ -144,12 +148,6 @@ def workbook_bytes(header: list[str], rows: list[list[object]]) -> bytes:
             return f'<c r="{ref}"><v>{v}</v></c>'
         return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
 
-    lines = []
-    for i, r in enumerate([header, *rows], start=1):
-        cells = "".join(cell(f"{_col_name(j)}{i}", v) for j, v in enumerate(r))
-        lines.append(f'<row r="{i}">{cells}</row>')
-    sheet = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-             f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(lines)}</sheetData></worksheet>')
     parts = {
         "[Content_Types].xml": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -173,12 +171,18 @@ def workbook_bytes(header: list[str], rows: list[list[object]]) -> bytes:
             f'<Relationships xmlns="{_NS["p"]}">'
             '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
             '</Relationships>'),
-        "xl/worksheets/sheet1.xml": sheet,
     }
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for name, text in parts.items():
             z.writestr(name, text)
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+            sheet.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                        + f'<worksheet xmlns="{_NS["m"]}"><sheetData>'.encode())
+            for i, r in enumerate(chain([header], rows), start=1):
+                cells = "".join(cell(f"{_col_name(j)}{i}", v) for j, v in enumerate(r))
+                sheet.write(f'<row r="{i}">{cells}</row>'.encode())
+            sheet.write(b"</sheetData></worksheet>")
     return buf.getvalue()
 
 
@@ -207,16 +211,24 @@ def export_workbooks(df: DataFrame, by: str, folder: str, max_rows: int = 100_00
     root = folder.rstrip("/")
     root = root if "://" in root else f"file://{root.removeprefix('file:')}"
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        group, key, heap, cut = (pdf[c].iloc[0] for c in ("_group", "_key", "_heap", "_cut"))
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = next(batches)
+        group, key, heap, cut = (first[c].iloc[0] for c in ("_group", "_key", "_heap", "_cut"))
         # Readers skip files whose names begin with an underscore or a dot.
         safe = re.sub(r"[^\w.-]+", "_", group or "", flags=re.UNICODE).strip("_.") or "unnamed"
         target = f"{name_prefix}{safe}_{key}_part{heap:04d}-{cut}.xlsx"
-        data = pdf[cols].astype(object).where(pdf[cols].notna(), None)
+        written = 0
+
+        def rows() -> Iterator[list[object]]:
+            nonlocal written
+            for batch in chain([first], batches):
+                written += len(batch)
+                yield from batch[cols].astype(object).where(batch[cols].notna(), None).values.tolist()
+
         files, at = fs.FileSystem.from_uri(root)
         files.create_dir(at, recursive=True)
         with files.open_output_stream(f"{at}/{target}") as out:
-            out.write(workbook_bytes(cols, data.values.tolist()))
-        return pd.DataFrame([{"group": group, "part": heap, "path": f"{folder.rstrip('/')}/{target}", "rows": len(pdf)}])
+            out.write(workbook_bytes(cols, rows()))
+        yield pd.DataFrame([{"group": group, "part": heap, "path": f"{folder.rstrip('/')}/{target}", "rows": written}])
 
     return materialize(keyed.groupBy("_key", "_group", "_heap", "_cut").applyInPandas(write, out_schema))

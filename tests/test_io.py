@@ -1,8 +1,9 @@
 import glob
 import os
+import tracemalloc
 
 from siteselect.sources.files import read_csv_text, write_csv_bom, write_lake
-from siteselect.sources.workbooks import export_workbooks, ingest_workbooks, read_first_sheet
+from siteselect.sources.workbooks import export_workbooks, ingest_workbooks, read_first_sheet, workbook_bytes
 
 
 def test_csv_bom_round_trip(spark, scratch):
@@ -40,6 +41,19 @@ def test_workbook_round_trip_and_split(spark, scratch):
     assert sheet[0] == ["district", "ad", "rent", "location"]
 
 
+def test_workbook_rows_are_not_held(spark):
+    def rows():
+        for i in range(20_000):
+            yield [f"{i:0500d}"]
+
+    tracemalloc.start()
+    content = workbook_bytes(["a"], rows())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000  # the texts alone are 10 MB
+    assert [r[0] for r in read_first_sheet(content)[1:]] == [r[0] for r in rows()]
+
+
 def test_workbooks_keep_null_and_similar_groups(spark, scratch):
     rows = [("x y", "1"), ("x_y", "2"), (None, "3"), ("none", "4"), ("x y", "1")]
     df = spark.createDataFrame(rows, "district string, ad string")
