@@ -115,3 +115,12 @@ def test_trade_areas_equal_all_pairs(spark, monkeypatch):
     got = I.trade_areas(people, spark.createDataFrame(shops, schema)).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == {k: (pytest.approx(n), pytest.approx(m / n) if n else None) for k, (n, m) in wanted.items()}
     assert I.trade_areas(people, spark.createDataFrame([], schema)).count() == 0
+
+
+def test_nearest_site_keeps_points_and_sorts_no_pairs(spark, capsys):
+    points = spark.createDataFrame([("cafe", 29.9, 31.2, 5), ("cafe", 29.9, 31.2, 6), ("gym", 29.9, 31.2, 7), ("cafe", None, 31.2, 8)], "category string, lon double, lat double, people int")
+    sites = spark.createDataFrame([("cafe", 29.91, 31.2, 3), ("cafe", 29.91, 31.2, 2), ("cafe", 29.95, 31.2, 1)], "category string, lon double, lat double, site int")
+    found = nearest.nearest_site(points, sites, "category", "site")
+    assert sorted((r["people"], r["site"]) for r in found.collect()) == [(5, 2), (6, 2)]
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
